@@ -21,7 +21,7 @@ def null_if_missing(c: Column) -> Column:
 
 def normalize_name(c: Column) -> Column:
     """Header name normalisation: trim white space, lower-case, each space to ``_``."""
-    return F.translate(F.lower(F.trim(c, " \t\r\n")), " ", "_")
+    return F.translate(F.lower(F.trim(c, F.lit(" \t\r\n"))), " ", "_")
 
 
 def normalize_name_py(name: str) -> str:
