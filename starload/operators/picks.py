@@ -19,11 +19,18 @@ from starload.functions.ordering import (all_columns_asc_nulls_last, asc_nulls_f
 from starload.functions.text import business_key
 
 
+def asc_nulls_first_all(columns: Sequence[str]) -> list:
+    out = []
+    for c in columns:
+        out += asc_nulls_first(c)
+    return out
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], landing: Sequence[str]) -> DataFrame:
     """One row per key (NULL parts equal): the last by ``landing`` then by all
     other columns ascending, NULLs last."""
     others = [c for c in df.columns if c not in keys and c not in landing]
-    order = [F.col(c) for c in landing] + all_columns_asc_nulls_last(others)
+    order = asc_nulls_first_all(landing) + all_columns_asc_nulls_last(others)
     return pick_last(df, keys, order).select(*df.columns)
 
 
@@ -33,9 +40,8 @@ def clean_layer_rows(wide_with_landing: DataFrame) -> DataFrame:
     Order: item landing, order landing, customer drop, product drop (an
     unmatched lookup counts lowest), then the 27 columns ascending, NULLs last.
     Output: ``_id`` then the 27 wide-fact columns."""
-    order = [F.col("_item_batch"), F.col("_item_ingested"), F.col("_order_batch"),
-             F.col("_order_ingested")]
-    order += asc_nulls_first("_customer_batch") + asc_nulls_first("_product_batch")
+    order = asc_nulls_first_all(["_item_batch", "_item_ingested", "_order_batch",
+                                 "_order_ingested", "_customer_batch", "_product_batch"])
     order += all_columns_asc_nulls_last([c for c in S.WIDE_COLS if c not in S.FACT_KEY])
     picked = pick_last(wide_with_landing, S.FACT_KEY, order, carry=S.WIDE_COLS)
     return picked.select(business_key("order_id", "order_item_id").alias("_id"), *S.WIDE_COLS)
