@@ -16,7 +16,10 @@ same input changes no table's content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,7 @@ from starload.sources import store
 from starload.sources.delimited import as_text, read_csv_text, write_csv
 from starload.sources.inputs import Inputs, read_inputs
 
+T = TypeVar("T")
 RAW_TABLES = {t.raw_name: t for t in S.INPUTS}
 FACT_PARTITION = "purchase_month"
 FACT_STORED_SCHEMA = S.struct(S.FACT_FIELDS + [(FACT_PARTITION, S.T.StringType())])
@@ -87,16 +91,25 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     return int(obs.get.get("rows", 0))
 
 
+def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions as concurrent jobs (one driver thread each),
+    so small tables do not leave the cluster idle while each waits its turn."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_raw_layer(spark: SparkSession, raw: Inputs, targets: Targets,
                    label: str | None = None) -> dict[str, int]:
+    """Upsert the four raw inputs, uncleaned, each on its business key."""
     frames = {"orders_raw": raw.orders, "order_items_raw": raw.items,
               "customers_raw": raw.customers, "products_raw": raw.products}
-    processed = {}
-    for name, df in frames.items():
+
+    def task(name: str, df: DataFrame) -> Callable[[], int]:
         t = RAW_TABLES[name]
-        processed[name] = upsert_table(spark, targets.path(name), C.normalize_columns(df),
-                                       t.key, t.landing_columns, raw_schema(t), label)
-    return processed
+        return lambda: upsert_table(spark, targets.path(name), C.normalize_columns(df), t.key,
+                                    t.landing_columns, raw_schema(t), label)
+    return concurrently({name: task(name, df) for name, df in frames.items()})
 
 
 def read_raw(spark: SparkSession, targets: Targets, name: str) -> DataFrame:
@@ -178,21 +191,33 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
     dim_c, dim_p = read_dim_customers(spark, targets), read_dim_products(spark, targets)
     fact = read_fact(spark, targets)
     new_c, new_p, new_f = W.new_rows(staging, dim_c, dim_p, fact)
-    orphans = W.orphan_references(new_f, dim_c.unionByName(new_c), dim_p.unionByName(new_p))
+    # New rows are written first, invisible until committed.  Reads above are
+    # pinned to the parts live when they were built, so recomputation is stable.
+    pending = concurrently({
+        "dim_customers": lambda: store.stage(spark, new_c, targets.path("dim_customers"),
+                                             "append", label=label),
+        "dim_products": lambda: store.stage(spark, new_p, targets.path("dim_products"),
+                                            "append", label=label),
+        "fact_orders": lambda: store.stage(spark, laid_out_fact(new_f),
+                                           targets.path("fact_orders"), "append",
+                                           partition_cols=[FACT_PARTITION], label=label,
+                                           options=FACT_WRITE_OPTIONS),
+    })
+    # References are checked against the written (still invisible) rows, so the
+    # check reads small new parts instead of recomputing them.
+    staged = {name: p.read(schema) for (name, p), schema in zip(
+        pending.items(), (S.DIM_CUSTOMER_SCHEMA, S.DIM_PRODUCT_SCHEMA, FACT_STORED_SCHEMA))}
+    orphans = W.orphan_references(staged["fact_orders"],
+                                  dim_c.unionByName(staged["dim_customers"]),
+                                  dim_p.unionByName(staged["dim_products"]))
     missing = orphans.limit(5).collect()
     if missing:
         raise LoadError(f"fact rows would reference unknown keys, nothing loaded: {missing}")
-    # Data first (invisible until committed), then the commits.  Reads above are
-    # pinned to the parts live when they were built, so recomputation is stable.
-    pend_c = store.stage(spark, new_c, targets.path("dim_customers"), "append", label=label)
-    pend_p = store.stage(spark, new_p, targets.path("dim_products"), "append", label=label)
-    pend_f = store.stage(spark, laid_out_fact(new_f), targets.path("fact_orders"), "append",
-                         partition_cols=[FACT_PARTITION], label=label,
-                         options=FACT_WRITE_OPTIONS)
-    added = {"dim_customers": pend_c.commit(), "dim_products": pend_p.commit()}
+    added = {"dim_customers": pending["dim_customers"].commit(),
+             "dim_products": pending["dim_products"].commit()}
     if stop_before_fact:
         raise StoppedForTest("stopped after the dimension appends")
-    added["fact_orders"] = pend_f.commit()
+    added["fact_orders"] = pending["fact_orders"].commit()
     return added
 
 
@@ -207,7 +232,8 @@ def reset_warehouse(spark: SparkSession, targets: Targets, label: str | None = N
 def etl_run(spark: SparkSession, source_dir: str, targets: Targets,
             upto_batch: int | None = None, label: str | None = None,
             stop_before_fact: bool = False) -> RunReport:
-    """One complete run over the drops delivered so far."""
+    """One complete run over the drops delivered so far: raw layer, cleaning,
+    wide fact, clean layer, CSV, staging and the validated warehouse load."""
     report = RunReport()
     raw = read_inputs(spark, source_dir, upto_batch)
     report.raw_rows_processed = load_raw_layer(spark, raw, targets, label)
@@ -215,6 +241,7 @@ def etl_run(spark: SparkSession, source_dir: str, targets: Targets,
     items = C.clean_order_items(raw.items)
     customers = C.clean_customers(raw.customers)
     products = C.clean_products(raw.products)
+    # The wide fact feeds two sinks; keep it rather than computing it twice.
     wide = wide_fact_with_landing(orders, items, customers, products).persist()
     try:
         report.clean_rows = load_clean_layer(spark, wide, targets, label)

@@ -134,6 +134,12 @@ class PendingWrite:
         _commit(self.spark, self.path, self.seq, self.kind, self.rows, self.label)
         return self.rows
 
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The written rows, before they are committed."""
+        full = T.StructType(list(schema.fields) + [T.StructField(PART, T.LongType(), True)])
+        return (self.spark.read.schema(full).parquet(self.path)
+                .where(F.col(PART) == self.seq).select(*schema.fieldNames()))
+
 
 def stage(spark: SparkSession, df: DataFrame, path: str, kind: str,
           partition_cols: Sequence[str] = (), label: str | None = None,
