@@ -19,20 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                  rprefix: str) -> F.Column:
+def _key_on(left: DataFrame, right: DataFrame, keys: Sequence[str], rprefix: str,
+            null_safe: bool) -> F.Column:
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[f"{rprefix}{k}"])
+        c = left[k].eqNullSafe(right[f"{rprefix}{k}"]) if null_safe \
+            else left[k] == right[f"{rprefix}{k}"]
         cond = c if cond is None else cond & c
     return cond
 
 
-def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target after applying ``batch`` (one row per key) field by field."""
+def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                 null_safe: bool = True) -> DataFrame:
+    """Target after applying ``batch`` (one row per key) field by field.
+
+    ``null_safe=False`` is for keys that can never be NULL: the plain equi-join
+    then reuses the batch's partitioning by key (from its per-key pick) instead
+    of shuffling the batch a second time."""
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns],
                      F.lit(True).alias("_b_in"))
-    joined = target.join(b, _null_safe_on(target, b, keys, "_b_"), "full")
+    joined = target.join(b, _key_on(target, b, keys, "_b_", null_safe), "full")
     in_batch = F.col("_b_in").isNotNull()
     cols = list(target.columns) + [c for c in batch.columns if c not in target.columns]
     out = []

@@ -126,7 +126,8 @@ def load_clean_layer(spark: SparkSession, wide_with_landing: DataFrame, targets:
                      label: str | None = None) -> int:
     rows = clean_layer_rows(wide_with_landing)
     current = read_clean_layer(spark, targets)
-    return store.replace(spark, merge_upsert(current, rows, S.FACT_KEY),
+    # Clean-layer keys are never NULL (order_id is required, item numbers are filled).
+    return store.replace(spark, merge_upsert(current, rows, S.FACT_KEY, null_safe=False),
                          targets.path("fact_orders_clean"), label=label)
 
 
