@@ -173,3 +173,15 @@ def test_line_splitting_and_binding_by_name(spark):
     bad = {(r.feed_id, r.reason) for r in
            FD.line_problems(FD.data_lines(lines)).where("reason is not null").collect()}
     assert bad == {(11, "header"), (12, "bad_number")}
+
+
+def test_exported_folder_holds_the_published_lines(spark, data_root, scratch):
+    from starload.plans import loads
+    lines = loads.csv_export(spark, f"{data_root}/sf0.001", scratch)
+    published = [r.line for r in lines.collect()]
+    header = published[0]
+    written = [r.value for r in spark.read.text(f"{scratch}/export/fact_orders_csv").collect()]
+    assert header.split(",")[:3] == ["order_id", "customer_id", "order_status"]
+    assert sorted(x for x in written if x != header) == sorted(published[1:])
+    staged = loads.staging_load(spark, f"{data_root}/sf0.001", f"{scratch}/s")
+    assert staged.count() == len(published) - 1
