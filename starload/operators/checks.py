@@ -25,10 +25,6 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _content(table: S.InputTable) -> list[str]:
-    return table.columns
-
-
 def primary_key_violations(df: DataFrame, table: S.InputTable) -> DataFrame:
     """Keys occurring in more than one row or having a NULL part."""
     keys = table.key
@@ -37,7 +33,7 @@ def primary_key_violations(df: DataFrame, table: S.InputTable) -> DataFrame:
         null_part = null_part | F.col(k).isNull()
     per = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(F.struct(*_content(table))).alias("distinct_rows"),
+        F.countDistinct(F.struct(*table.columns)).alias("distinct_rows"),
         F.countDistinct("load_batch").alias("batches"))
     return (per.where((F.col("rows") > 1) | null_part)
             .select(F.lit(table.name).alias("table_name"),
@@ -54,7 +50,7 @@ def batch_key_conflicts(inputs: dict[str, DataFrame]) -> DataFrame:
     for t in S.INPUTS:
         per = inputs[t.name].groupBy("load_batch", *t.key).agg(
             F.count(F.lit(1)).alias("rows"),
-            F.countDistinct(F.struct(*_content(t))).alias("versions"))
+            F.countDistinct(F.struct(*t.columns)).alias("versions"))
         parts.append(per.where(F.col("versions") > 1).select(
             F.lit(t.name).alias("table_name"), F.col("load_batch").cast("int"),
             business_key(*t.key).alias("key_text"), "rows", "versions"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.functions.ordering import (all_columns_asc_nulls_last, asc_nulls_first,

@@ -162,8 +162,7 @@ def read_dim_products(spark: SparkSession, targets: Targets) -> DataFrame:
 
 def read_fact(spark: SparkSession, targets: Targets, with_month: bool = False,
               with_part: bool = False) -> DataFrame:
-    df = store.read(spark, targets.path("fact_orders"), FACT_STORED_SCHEMA,
-                    partition_cols=[FACT_PARTITION], with_part=with_part)
+    df = store.read(spark, targets.path("fact_orders"), FACT_STORED_SCHEMA, with_part=with_part)
     return df if with_month else df.drop(FACT_PARTITION)
 
 

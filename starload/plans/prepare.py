@@ -7,7 +7,6 @@ run to the drops delivered so far.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.functions.text import business_key as business_key_expr

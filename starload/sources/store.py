@@ -85,9 +85,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType,
-         partition_cols: Sequence[str] = (), with_part: bool = False) -> DataFrame:
+         with_part: bool = False) -> DataFrame:
     """The committed content of a table.  ``schema`` lists the data columns in
-    order (partition columns included); missing columns read as NULL."""
+    order, partition columns included (their values come from the folder
+    names); missing columns read as NULL.  The set of parts is fixed when the
+    DataFrame is built, so later commits never change what it reads."""
     parts = live_parts(commits(spark, path))
     full = T.StructType(list(schema.fields) + [T.StructField(PART, T.LongType(), True)])
     cols = [f.name for f in schema.fields] + ([PART] if with_part else [])
