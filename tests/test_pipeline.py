@@ -131,3 +131,10 @@ def test_restart_after_stop_between_appends(spark, scratch):
     assert PL.read_dim_customers(spark, t).count() == 2
     assert PL.read_dim_products(spark, t).count() == 3
     assert PL.read_fact(spark, t).count() == 4
+
+
+def test_second_run_changes_no_table(spark, data_root, scratch):
+    from starload.plans import runs
+    out = runs.etl_rerun_unchanged(spark, f"{data_root}/sf0.001", f"{scratch}/t").collect()
+    assert len(out) == 9
+    assert all(r.rows_first == r.rows_second and not r.changed for r in out)
