@@ -16,6 +16,7 @@ same input changes no table's content.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -83,7 +84,7 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
                  landing: list[str], schema: S.T.StructType, label: str | None = None) -> int:
     """Upsert ``batch`` into the keyed table at ``path`` (latest landing per key
     wins inside the batch); returns the number of batch rows processed."""
-    obs = Observation(f"processed_{abs(hash((path, label)))}")
+    obs = Observation(f"processed_{uuid.uuid4().hex}")
     counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
     winners = latest_per_key(counted, keys, landing).withColumn("_id", business_key(*keys))
     current = store.read(spark, path, schema)

@@ -20,6 +20,7 @@ Earlier parts are kept, never deleted, so a table can be read as of any commit.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -112,7 +113,8 @@ def _commit(spark: SparkSession, path: str, seq: int, kind: str, rows: int | Non
 def write_part(df: DataFrame, path: str, seq: int, partition_cols: Sequence[str] = (),
                options: dict[str, str] | None = None) -> int:
     """Write ``df`` as the (not yet committed) data of commit ``seq``; returns its row count."""
-    obs = Observation(f"rows_{seq}")
+    # Observation names must be unique among concurrently running queries.
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
     w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     for k, v in (options or {}).items():
         w = w.option(k, v)
