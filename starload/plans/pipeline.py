@@ -89,7 +89,7 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     winners = latest_per_key(counted, keys, landing).withColumn("_id", business_key(*keys))
     current = store.read(spark, path, schema)
     store.replace(spark, merge_upsert(current, winners, keys), path, label=label)
-    return int(obs.get.get("rows", 0))
+    return store.observed_count(obs, batch)
 
 
 def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:

@@ -121,7 +121,18 @@ def write_part(df: DataFrame, path: str, seq: int, partition_cols: Sequence[str]
     if partition_cols:
         w = w.partitionBy(*partition_cols)
     w.parquet(f"{path}/{PART}={seq}")
-    return int(obs.get.get("rows", 0))
+    return observed_count(obs, df)
+
+
+def observed_count(obs: Observation, df: DataFrame) -> int:
+    """The row count observed during the write, or an explicit count when the
+    metrics did not arrive (the optimizer can drop the observed subtree, for
+    example when its input turns out empty at run time).  ``df``'s inputs are
+    immutable or snapshot-pinned, so counting again gives the same number."""
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return df.count()
 
 
 @dataclass
