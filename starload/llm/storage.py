@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starload.session import new_work_dir
 
@@ -45,20 +47,15 @@ def blocks(rows: DataFrame, name: str, size: int = BLOCK_BYTES) -> DataFrame:
             with pa.ipc.new_stream(sink, table.schema, options=options) as out:
                 out.write_table(table)
             return pa.RecordBatch.from_pydict(
-                {"block": [first + n], "n_bytes": [held_bytes], "data": [sink.getvalue()]},
+                {"block": [first + n], "n_bytes": [held_bytes], "data": [sink.getvalue().to_pybytes()]},
                 schema=pa.schema([("block", pa.int64()), ("n_bytes", pa.int64()),
                                   ("data", pa.binary())]))
 
         for batch in batches:
-            at = 0
-            while at < batch.num_rows:
-                step = max(1, min(batch.num_rows - at,
-                                  int(size * batch.num_rows / max(batch.nbytes, 1) / 4)))
-                part = batch.slice(at, step)
-                at += step
-                held.append(part)
-                held_bytes += part.get_total_buffer_size() if step == batch.num_rows \
-                    else part.nbytes
+            step = max(1, size * batch.num_rows // (4 * max(batch.nbytes, 1)))
+            for at in range(0, batch.num_rows, step):
+                held.append(batch.slice(at, step))
+                held_bytes += held[-1].nbytes
                 if held_bytes >= size:
                     yield flush()
                     n, held, held_bytes = n + 1, [], 0
@@ -71,3 +68,25 @@ def blocks(rows: DataFrame, name: str, size: int = BLOCK_BYTES) -> DataFrame:
 def unpack(data: bytes) -> pa.Table:
     """The rows of one block."""
     return pa.ipc.open_stream(pa.py_buffer(data)).read_all()
+
+
+def with_replies(packed: DataFrame, replies: DataFrame, run, schema) -> DataFrame:
+    """Calls ``run(block, replies)`` for each block with the rows of its number in ``replies``."""
+    return packed.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)
+
+
+def shards(packed: DataFrame, share: int = BLOCK_BYTES) -> int:
+    """Into how many shards blocks deal what they exchange: one for ``share`` bytes of rows."""
+    return 1 + (packed.agg(F.sum("n_bytes")).first()[0] or 0) // share
+
+
+def squeezed(values: np.ndarray | bytes) -> bytes:
+    return pa.Codec("zstd", 1).compress(
+        values if isinstance(values, bytes) else np.ascontiguousarray(values).tobytes(), asbytes=True)
+
+
+def restored(data: bytes, size: int, kind=None) -> np.ndarray | bytes:
+    """What ``squeezed`` packed: ``size`` bytes, or as many values of type ``kind``."""
+    n = size * np.dtype(kind).itemsize if kind else size
+    raw = pa.Codec("zstd").decompress(data, n, asbytes=True) if n else b""
+    return np.frombuffer(raw, kind) if kind else raw
