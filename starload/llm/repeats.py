@@ -20,7 +20,7 @@ from starload.llm.storage import (blocks, restored, shards, squeezed, unpack, wi
                                   written)
 
 #: Bytes of a string that counts as repeated, and of those whose hashes are compared.
-LEAST, GRAM = 50, 12
+LEAST, GRAM = 50, 20
 #: Places worked on at once.
 CHUNK = 1 << 20
 #: Rows without a doc_id come after all others.
@@ -53,13 +53,11 @@ class Texts:
         n = min(CHUNK, len(self.bytes) - LEAST + 1 - first)
         part = self.bytes[first:first + n + LEAST - 1] + bytes(8)
         grams = n + LEAST - GRAM
-        head = np.ndarray((grams,), "<u8", part, 0, (1,))
-        tail = np.ndarray((grams,), "<u4", part, GRAM - 4, (1,))
-        key = head * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(32)
-        key += tail
-        key *= np.uint64(0xD6E8FEB86659FD93)
-        key ^= key >> np.uint64(29)
+        key = np.zeros(grams, np.uint64)
+        for at in [*range(0, GRAM - 8, 8), GRAM - 8]:
+            key ^= np.ndarray((grams,), "<u8", part, at, (1,))
+            key *= np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(32)
         width, window = 1, LEAST - GRAM + 1
         while 2 * width <= window:  # the smallest of 2, 4, 8 ... neighbours
             key = np.minimum(key[:-width], key[width:])
@@ -216,11 +214,16 @@ def answer_strings(shard: pa.Table) -> pa.Table:
     filed[own] = np.concatenate(hashes)
     _, place, count = np.unique(filed, return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(count[place] > 1)  # different strings under one hash share parts
+    mixed = mixed[np.argsort(place[mixed], kind="stable")]
+    ends = np.cumsum([len(strings[i]) - LEAST + 1 for i in mixed])
+    last = np.flatnonzero(np.diff(place[mixed], append=-1)) + 1  # where a hash's strings end
+    parts = last[np.flatnonzero(np.diff(ends[last - 1] // CHUNK, append=-1))].tolist()
     places = {}
-    if mixed.size:
-        found = earliest([strings[i] for i in mixed], first[mixed])
-        ends = np.cumsum([len(strings[i]) - LEAST + 1 for i in mixed])
-        for i, a, b in zip(mixed.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
+    for start, stop in zip([0, *parts], parts):
+        own_strings = mixed[start:stop]
+        found = earliest([strings[i] for i in own_strings], first[own_strings])
+        ends = np.cumsum([len(strings[i]) - LEAST + 1 for i in own_strings])
+        for i, a, b in zip(own_strings.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
             if (found[a:b] == found[a]).all():
                 first[i] = found[a]
             else:
