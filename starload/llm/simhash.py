@@ -124,4 +124,5 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one of smallest doc_id."""
     later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    later = written(later, "later-copies")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
