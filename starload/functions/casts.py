@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INT_TEXT = r"^[+-]?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+#: Sizes are staged as text of doubles, which very small and very large ones write with an exponent.
+SIZE_TEXT = DECIMAL_TEXT[:-1] + r"([eE][+-]?[0-9]+)?$"
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
@@ -87,7 +89,7 @@ def rounded_int(c: Column, what: str) -> Column:
 def rounded_int_text(c: Column, what: str) -> Column:
     """``rounded_int`` for staged text: blank is NULL, non-numeric text fails the job."""
     t = _blank_to_null(c)
-    num = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)"))
+    num = F.when(t.rlike(SIZE_TEXT), t.try_cast("decimal(38,18)"))
     bad = t.isNotNull() & num.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot cast {what}: '"), t, F.lit("'")))
                   ).otherwise(rounded_int(num, what))

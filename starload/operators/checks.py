@@ -61,8 +61,9 @@ def _anti_ids(refs: DataFrame, ref_col: str, target: DataFrame, target_col: str,
               relation: str) -> DataFrame:
     ids = refs.where(F.col(ref_col).isNotNull()).select(F.col(ref_col).alias("id"))
     known = target.where(F.col(target_col).isNotNull()).select(F.col(target_col).alias("id"))
-    return (ids.join(known.distinct(), "id", "left_anti").groupBy("id")
-            .agg(F.count(F.lit(1)).alias("referencing_rows"))
+    # Counted first, so an id that many rows name is one row in the join.
+    counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("referencing_rows"))
+    return (counts.join(known, "id", "left_anti")
             .select(F.lit(relation).alias("relation"), "id", "referencing_rows"))
 
 

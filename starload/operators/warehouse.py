@@ -74,7 +74,7 @@ def _bad(text: F.Column, parsed: F.Column) -> F.Column:
 def validation_counts(staging: DataFrame) -> DataFrame:
     """One row of violation counts over the staged rows (casts and key parts)."""
     t = {c: F.col(c) for c in staging.columns}
-    size_bad = sum((_bad(t[c], F.when(t[c].rlike(X.DECIMAL_TEXT), t[c].try_cast("decimal(38,18)")))
+    size_bad = sum((_bad(t[c], F.when(t[c].rlike(X.SIZE_TEXT), t[c].try_cast("decimal(38,18)")))
                     for c in S.PRODUCT_SIZE_COLS), F.lit(0).cast("long"))
     return staging.agg(
         F.sum(_bad(t["order_item_id"], X.parse_int(t["order_item_id"]))).alias("bad_item_id"),

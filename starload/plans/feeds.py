@@ -61,11 +61,26 @@ def schema_report(lines: DataFrame) -> DataFrame:
         .select("feed_id", "file_kind", "accepted", "missing_in_table", "missing_in_file")
 
 
+def load_good_lines(spark: SparkSession, lines: DataFrame, root: str) -> None:
+    """Load what can be read under ``root``, by kind, and set the rest aside in ``quarantine``."""
+    d = FD.line_problems(FD.data_lines(lines)).persist()
+    try:
+        bad = d.where(F.col("reason").isNotNull())
+        store.replace(spark, bad.select(*QUARANTINE_COLS, "line"), f"{root}/quarantine")
+        for kind in FD.TARGET_COLUMNS:
+            good = d.where(F.col("reason").isNull() & (F.col("file_kind") == kind))
+            store.append(spark, FD.typed_rows(good, kind), f"{root}/{kind}")
+    finally:
+        d.unpersist()
+
+
 def schema_checked_load(spark: SparkSession, source_dir: str,
                         target_dir: str | None = None) -> DataFrame:
     """Compare each file's names with its target table; load accepted files only.
 
-    Refused files are recorded with the error text naming both differences."""
+    Refused files are recorded with the error text naming both differences.  Lines of
+    accepted files that cannot be read (all of them where two headers have one
+    normalised name) are set aside with their reason."""
     root = target_dir or new_work_dir(spark, "schema_checked_load")
     lines = read_feed_lines(spark, source_dir)
     report = schema_report(lines)
@@ -77,11 +92,7 @@ def schema_checked_load(spark: SparkSession, source_dir: str,
                  F.array_join("missing_in_file", ", ")).alias("error"))
     store.replace(spark, refused, f"{root}/refused_files")
     accepted = report.where(F.col("accepted")).select("feed_id")
-    for kind in FD.TARGET_COLUMNS:
-        rows = FD.typed_rows(
-            FD.data_lines(lines.where(F.col("file_kind") == kind)).join(accepted, "feed_id",
-                                                                        "left_semi"), kind)
-        store.append(spark, rows, f"{root}/{kind}")
+    load_good_lines(spark, lines.join(accepted, "feed_id", "left_semi"), root)
     return report
 
 
@@ -91,13 +102,5 @@ def bad_row_quarantine(spark: SparkSession, source_dir: str,
     reason; load the remaining lines."""
     root = target_dir or new_work_dir(spark, "bad_row_quarantine")
     lines = read_feed_lines(spark, source_dir)
-    d = FD.line_problems(FD.data_lines(lines)).persist()
-    try:
-        bad = d.where(F.col("reason").isNotNull())
-        store.replace(spark, bad.select(*QUARANTINE_COLS, "line"), f"{root}/quarantine")
-        for kind in FD.TARGET_COLUMNS:
-            good = d.where(F.col("reason").isNull() & (F.col("file_kind") == kind))
-            store.append(spark, FD.typed_rows(good, kind), f"{root}/{kind}")
-    finally:
-        d.unpersist()
+    load_good_lines(spark, lines, root)
     return store.read(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).select(*QUARANTINE_COLS)

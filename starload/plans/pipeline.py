@@ -4,6 +4,7 @@ staging and star schema, against targets under one root folder.
 Targets under ``root``::
 
     orders_raw, order_items_raw, customers_raw, products_raw   keyed, last write wins
+    wide_fact                                                  this run's wide fact, replaced
     fact_orders_clean                                          keyed, last write wins
     export/fact_orders_csv                                     CSV folder, replaced
     staging_fact_orders                                        all text, replaced
@@ -82,16 +83,30 @@ class RunReport:
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
                  landing: list[str], schema: S.T.StructType, label: str | None = None) -> int:
-    """Upsert ``batch`` into the keyed table at ``path`` (latest landing per key
-    wins inside the batch); returns the number of batch rows processed."""
+    """Add the latest row of each key in ``batch`` to the table at ``path``, unless it is
+    stored already; returns the number of batch rows processed.
+
+    Earlier versions stay until ``compact_table``: readers take the latest per key
+    (``current_rows``), so delivering an old drop again changes nothing."""
     obs = Observation(f"processed_{uuid.uuid4().hex}")
     counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
     winners = latest_per_key(counted, keys, landing).withColumn("_id", business_key(*keys))
-    current = store.read(spark, path, schema)
-    store.replace(spark, merge_upsert(current, winners, keys), path, label=label)
+    new = winners.select(*schema.fieldNames()).subtract(store.read(spark, path, schema))
+    store.append(spark, new, path, label=label)
     return store.observed_count(obs, batch)
 
 
+def current_rows(spark: SparkSession, path: str, keys: list[str], landing: list[str],
+                 schema: S.T.StructType) -> DataFrame:
+    """The latest version of each key in a table that ``upsert_table`` fills."""
+    return latest_per_key(store.read(spark, path, schema), keys, landing)
+
+
+def compact_table(spark: SparkSession, path: str, current: DataFrame, label: str | None = None) -> int:
+    """Make ``current`` one new copy of the table, so reads no longer meet older versions."""
+    return store.replace(spark, current, path, label=label)
+
+
 def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions as concurrent jobs (one driver thread each),
     so small tables do not leave the cluster idle while each waits its turn."""
@@ -114,7 +129,8 @@ def load_raw_layer(spark: SparkSession, raw: Inputs, targets: Targets,
 
 
 def read_raw(spark: SparkSession, targets: Targets, name: str) -> DataFrame:
-    return store.read(spark, targets.path(name), raw_schema(RAW_TABLES[name]))
+    t = RAW_TABLES[name]
+    return current_rows(spark, targets.path(name), t.key, t.landing_columns, raw_schema(t))
 
 
 # -------------------------------------------------------------- clean layer
@@ -186,15 +202,15 @@ def validate_staging(staging: DataFrame) -> None:
 
 def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = None,
                    stop_before_fact: bool = False) -> dict[str, int]:
-    """Validate staging, then append new dimension and fact keys (first write wins)."""
+    """Validate staging, and append new dimension and fact keys (first write wins)."""
     staging = read_staging(spark, targets)
-    validate_staging(staging)
     dim_c, dim_p = read_dim_customers(spark, targets), read_dim_products(spark, targets)
     fact = read_fact(spark, targets)
     new_c, new_p, new_f = W.new_rows(staging, dim_c, dim_p, fact)
     # New rows are written first, invisible until committed.  Reads above are
     # pinned to the parts live when they were built, so recomputation is stable.
     pending = concurrently({
+        "valid": lambda: validate_staging(staging),  # the first error is the one raised
         "dim_customers": lambda: store.stage(spark, new_c, targets.path("dim_customers"),
                                              "append", label=label),
         "dim_products": lambda: store.stage(spark, new_p, targets.path("dim_products"),
@@ -204,6 +220,7 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
                                            partition_cols=[FACT_PARTITION], label=label,
                                            options=FACT_WRITE_OPTIONS),
     })
+    pending.pop("valid")
     # References are checked against the written (still invisible) rows, so the
     # check reads small new parts instead of recomputing them.
     staged = {name: p.read(schema) for (name, p), schema in zip(
@@ -237,18 +254,24 @@ def etl_run(spark: SparkSession, source_dir: str, targets: Targets,
     wide fact, clean layer, CSV, staging and the validated warehouse load."""
     report = RunReport()
     raw = read_inputs(spark, source_dir, upto_batch)
-    report.raw_rows_processed = load_raw_layer(spark, raw, targets, label)
     orders = C.clean_orders(raw.orders)
     items = C.clean_order_items(raw.items)
     customers = C.clean_customers(raw.customers)
     products = C.clean_products(raw.products)
-    # The wide fact feeds two sinks; keep it rather than computing it twice.
-    wide = wide_fact_with_landing(orders, items, customers, products).persist()
-    try:
-        report.clean_rows = load_clean_layer(spark, wide, targets, label)
-        export_csv(wide, targets)
-    finally:
-        wide.unpersist()
-    report.staged_rows = load_staging(spark, targets, label)
+    # The wide fact feeds two sinks, so it is written once and read by both.
+    wide = wide_fact_with_landing(orders, items, customers, products)
+    done = concurrently({
+        "raw": lambda: load_raw_layer(spark, raw, targets, label),
+        "wide": lambda: store.replace(spark, wide, targets.path("wide_fact"), label=label),
+    })
+    report.raw_rows_processed = done["raw"]
+    stored = store.read(spark, targets.path("wide_fact"), wide.schema)
+
+    def publish() -> int:
+        export_csv(stored, targets)
+        return load_staging(spark, targets, label)
+    done = concurrently({"clean": lambda: load_clean_layer(spark, stored, targets, label),
+                         "staged": publish})
+    report.clean_rows, report.staged_rows = done["clean"], done["staged"]
     report.added = load_warehouse(spark, targets, label, stop_before_fact)
     return report

@@ -7,12 +7,16 @@ run to the drops delivered so far.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.functions.text import business_key as business_key_expr
 from starload.operators import cleaning as C
 from starload.operators import joins as J
 from starload.operators.picks import clean_layer_rows
+from starload.plans.pipeline import concurrently
+from starload.session import new_work_dir
+from starload.sources import store
 from starload.sources.inputs import Inputs, read_input, read_inputs
 
 
@@ -71,22 +75,22 @@ def fill_numeric_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.fill_numeric_nulls(read_input(spark, source_dir, S.PRODUCTS))
 
 
-def clean_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows in and out of the cleaning sequence per input table."""
+def clean_table(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the four cleaned tables under ``target_dir``; rows in and out of the cleaning of each."""
+    root = target_dir or new_work_dir(spark, "clean_table")
     raw = read_inputs(spark, source_dir)
-    parts = [
-        C.cleaning_report("shop_orders", raw.orders, C.prepare_orders(raw.orders),
-                          S.ORDERS.landing_columns),
-        C.cleaning_report("order_items", raw.items, C.prepare_items(raw.items),
-                          S.ITEMS.landing_columns),
-        C.cleaning_report("shop_customers", raw.customers, C.prepare_customers(raw.customers),
-                          S.CUSTOMERS.landing_columns),
-        C.cleaning_report("shop_products", raw.products, C.prepare_products(raw.products),
-                          S.PRODUCTS.landing_columns),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    clean = Cleaned(raw)
+    tables = {S.ORDERS: (clean.orders, raw.orders, C.prepare_orders),
+              S.ITEMS: (clean.items, raw.items, C.prepare_items),
+              S.CUSTOMERS: (clean.customers, raw.customers, C.prepare_customers),
+              S.PRODUCTS: (clean.products, raw.products, C.prepare_products)}
+    kept = concurrently({t.name: lambda t=t: store.replace(spark, tables[t][0], f"{root}/{t.name}")
+                         for t in tables})
+    out = None
+    for t, (_, rows, prepared) in tables.items():
+        report = C.cleaning_report(t.name, rows, prepared(rows), t.landing_columns).withColumn(
+            "rows_out", F.lit(kept[t.name]).cast("long"))
+        out = report if out is None else out.unionByName(report)
     return out
 
 

@@ -68,14 +68,3 @@ def csv_lines(text_df: DataFrame) -> DataFrame:
     body = text_df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in text_df.columns])
                           .alias("line"), F.lit(False).alias("is_header"))
     return head.unionByName(body)
-
-
-def header_of(columns: list[str]) -> str:
-    return ",".join(columns)
-
-
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Physical text lines of a CSV folder (for checking what was written)."""
-    return spark.read.text(folder).select(F.col("value").alias("line"))
-
-

@@ -81,10 +81,6 @@ def live_parts(log: Sequence[Commit]) -> list[int]:
     return live
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return bool(commits(spark, path))
-
-
 def read(spark: SparkSession, path: str, schema: T.StructType,
          with_part: bool = False) -> DataFrame:
     """The committed content of a table.  ``schema`` lists the data columns in
@@ -96,8 +92,8 @@ def read(spark: SparkSession, path: str, schema: T.StructType,
     cols = [f.name for f in schema.fields] + ([PART] if with_part else [])
     if not parts:
         return spark.createDataFrame([], full).select(*cols)
-    df = spark.read.schema(full).parquet(path).where(F.col(PART).isin(parts))
-    return df.select(*cols)
+    folders = [f"{path}/{PART}={n}" for n in parts]
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*cols)
 
 
 def _next_seq(log: Sequence[Commit]) -> int:
@@ -152,8 +148,8 @@ class PendingWrite:
     def read(self, schema: T.StructType) -> DataFrame:
         """The written rows, before they are committed."""
         full = T.StructType(list(schema.fields) + [T.StructField(PART, T.LongType(), True)])
-        return (self.spark.read.schema(full).parquet(self.path)
-                .where(F.col(PART) == self.seq).select(*schema.fieldNames()))
+        return (self.spark.read.schema(full).option("basePath", self.path)
+                .parquet(f"{self.path}/{PART}={self.seq}").select(*schema.fieldNames()))
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, kind: str,
