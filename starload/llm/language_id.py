@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.storage import written
+
 #: First and last character of the ranges in which scripts lie.
 SCRIPTS = {
     "latin": ["A-ɏ", "Ḁ-ỿ"],
@@ -150,7 +152,7 @@ def train(docs: DataFrame, sample_docs: int = 2000, penalty: float = 8.0) -> Mod
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         "text is not null and lang is not null")
     share = F.least(F.lit(1.0), F.lit(sample_docs) / F.count("*")).alias("share")
-    shares = docs.groupBy("lang").agg(share)
+    shares = written(docs.groupBy("lang").agg(share), "language-shares")  # small, so texts stay put
     sample = docs.join(shares, "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 

@@ -22,7 +22,7 @@ from starload.llm.storage import (blocks, restored, shards, squeezed, unpack, wi
 #: Bytes of a string that counts as repeated, and of those whose hashes are compared.
 LEAST, GRAM = 50, 20
 #: Places worked on at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 #: Rows without a doc_id come after all others.
 LAST = np.iinfo(np.int64).max
 REPLY = "block long, shard int, step int, sizes array<long>, data binary, more binary"
