@@ -22,7 +22,7 @@ from starload.plans import pipeline as PL
 from starload.plans.prepare import cleaned
 from starload.session import new_work_dir
 from starload.sources import store
-from starload.sources.delimited import as_text, csv_lines
+from starload.sources.delimited import as_text, csv_lines, read_csv_text
 from starload.sources.inputs import drops, read_input, read_inputs
 
 REPORT_SCHEMA = S.struct([("step", S.T.StringType()), ("drop", S.T.IntegerType()),
@@ -125,9 +125,8 @@ def clean_layer(spark: SparkSession, source_dir: str, target_dir: str | None = N
 def csv_export(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the wide fact as a headed CSV folder; return its text lines."""
     t = _targets(spark, target_dir, "csv_export")
-    wide = cleaned(spark, source_dir).wide()
-    PL.export_csv(wide, t)
-    return csv_lines(as_text(wide.select(*S.WIDE_COLS)))
+    PL.export_csv(cleaned(spark, source_dir).wide(), t)
+    return csv_lines(read_csv_text(spark, t.csv_folder))
 
 
 def staging_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -249,11 +249,12 @@ def reset_warehouse(spark: SparkSession, targets: Targets, label: str | None = N
 
 def etl_run(spark: SparkSession, source_dir: str, targets: Targets,
             upto_batch: int | None = None, label: str | None = None,
-            stop_before_fact: bool = False) -> RunReport:
+            stop_before_fact: bool = False, source_format: str = "parquet") -> RunReport:
     """One complete run over the drops delivered so far: raw layer, cleaning,
-    wide fact, clean layer, CSV, staging and the validated warehouse load."""
+    wide fact, clean layer, CSV, staging and the validated warehouse load.
+    ``source_format`` csv reads delivered CSV files."""
     report = RunReport()
-    raw = read_inputs(spark, source_dir, upto_batch)
+    raw = read_inputs(spark, source_dir, upto_batch, source_format)
     orders = C.clean_orders(raw.orders)
     items = C.clean_order_items(raw.items)
     customers = C.clean_customers(raw.customers)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from starload.functions.casts import render
 
 NEVER_OCCURS = "\u0001"
+#: A file is read back by one task, as quoted fields may hold line breaks.
+FILE_ROWS = 1_000_000
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -36,6 +38,7 @@ def write_csv(text_df: DataFrame, folder: str) -> None:
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("lineSep", "\n")
+     .option("maxRecordsPerFile", FILE_ROWS)
      .csv(folder))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.functions import casts as X
-from starload.plans import feeds, loads, prepare, runs
+from starload.plans import feeds, loads, prepare, runs, warehouse
 from starload.plans import pipeline as PL
-from starload.sources.inputs import read_input
+from starload.sources.delimited import as_text, write_csv
+from starload.sources.inputs import read_csv_input, read_input
 from tests.test_pipeline import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, T0, T1, write_inputs
 
 CORRECTED = [("o1", 1, "p1", "11.00", None, 2, T1), ("o7", 1, "p1", "3.00", "0.10", 2, T1)]
@@ -76,3 +77,45 @@ def test_clean_table_writes_each_cleaned_table(spark, scratch):
         stored = spark.read.parquet(f"{scratch}/out/{table.name}").select(*expected.columns)
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
         assert kept[table.name] == expected.count()
+
+
+def test_delivered_csv_files_load_like_parquet(spark, scratch):
+    write_inputs(spark, f"{scratch}/in", ORDERS, ITEMS + CORRECTED, CUSTOMERS, PRODUCTS)
+    for table in S.INPUTS:
+        text = as_text(read_input(spark, f"{scratch}/in", table))
+        mixed = text.select(*[F.col(c).alias(f" {c.upper().replace('_', ' ')}") for c in reversed(text.columns)])
+        write_csv(mixed, f"{scratch}/csv/{table.name}.csv")
+    facts = []
+    for source, kind in (("in", "parquet"), ("csv", "csv")):
+        t = PL.Targets(f"{scratch}/out-{kind}")
+        PL.etl_run(spark, f"{scratch}/{source}", t, source_format=kind)
+        facts.append(sorted(map(repr, PL.read_fact(spark, t).collect())))
+    assert facts[0] == facts[1] and len(facts[0]) == 4
+
+
+def test_a_csv_file_of_other_columns_is_refused(spark, scratch):
+    write_csv(spark.createDataFrame([("c1", "42")], "customer_id string, shoe_size string"), f"{scratch}/c.csv")
+    with pytest.raises(ValueError, match="shoe_size.*customer_city"):
+        read_csv_input(spark, f"{scratch}/c.csv", S.CUSTOMERS)
+
+
+def test_lookups_read_a_loaded_warehouse(spark, scratch):
+    write_inputs(spark, f"{scratch}/in", ORDERS, ITEMS, CUSTOMERS, PRODUCTS)
+    runs.etl_run(spark, f"{scratch}/in", f"{scratch}/out")
+    keys = lambda df: sorted((r.order_id, r.order_item_id) for r in df.collect())
+    # The inputs' folder is not needed any more.
+    assert keys(warehouse.fact_lookup_by_customer(spark, "gone", "c1", f"{scratch}/out")) == [
+        ("o1", 1), ("o1", 2), ("o5", 1)]
+    assert keys(warehouse.fact_lookup_by_product(spark, "gone", "p2", f"{scratch}/out")) == [("o2", 1)]
+    february = warehouse.fact_month_slice(spark, "gone", dt.datetime(2018, 2, 1), dt.datetime(2018, 3, 1),
+                                          f"{scratch}/out")
+    assert keys(february) == [("o2", 1)]
+
+
+def test_reset_empties_the_warehouse(spark, scratch):
+    write_inputs(spark, f"{scratch}/in", ORDERS, ITEMS, CUSTOMERS, PRODUCTS)
+    runs.warehouse_reset(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    t = PL.Targets(f"{scratch}/out")
+    for read in (PL.read_staging, PL.read_dim_customers, PL.read_dim_products, PL.read_fact):
+        assert read(spark, t).isEmpty()
+    assert PL.read_clean_layer(spark, t).count() == 4
