@@ -256,15 +256,15 @@ def removed(texts: Texts, replies: list[dict], n_shards: int) -> np.ndarray:
                 at += n
     doc, at = texts.doc[runs], texts.at[runs]
     whole = first[text] < doc
-    change = np.bincount(at[whole], minlength=len(texts.bytes) + 1) - np.bincount(
-        at[whole] + texts.places[runs][whole] + LEAST - 1, minlength=len(texts.bytes) + 1)
     single = [a + np.flatnonzero(places[t] < d) for a, t, d in zip(
         at.tolist(), text.tolist(), doc.tolist()) if t in places] if places else []
-    if single:
-        single = np.concatenate(single)
-        change += np.bincount(single, minlength=change.size) - np.bincount(
-            single + LEAST, minlength=change.size)
-    return np.cumsum(change[:-1]) > 0
+    starts = np.concatenate([at[whole], *single])
+    ends = np.concatenate([at[whole] + texts.places[runs][whole] + LEAST - 1,
+                           *(x + LEAST for x in single)])
+    change = np.zeros(len(texts.bytes) + 1, np.int32)  # strings that start less those that end
+    np.add.at(change, starts, np.int32(1))
+    np.subtract.at(change, ends, np.int32(1))
+    return np.cumsum(change[:-1], dtype=np.int32, out=change[:-1]) > 0
 
 
 def without_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
