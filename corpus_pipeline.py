@@ -17,9 +17,9 @@ from starload.llm.storage import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that don't read like those labelled good."""
+    """Drops documents that don't read like those labelled good, or do like toxic ones."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return quality.good_documents(docs, quality.trusted_ids(labels))
+    return quality.good_documents(docs, quality.trusted_ids(labels), quality.toxic_ids(labels))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
