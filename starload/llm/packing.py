@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -14,6 +15,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starload.llm.storage import written
 
@@ -25,6 +27,8 @@ BINS = "sequence_id long, used int, full boolean, items array<struct<doc_id:long
        "start:long,length:long,ids_crc32:long>>"
 #: Underfull sequences that one task packs again.
 TASK_BINS = 50_000
+#: White-space characters in a row from which tiktoken isn't used: its stack ends at about a million.
+LONG_SPACE = 1 << 18
 
 
 def encoder(folder: str) -> tiktoken.Encoding:
@@ -34,6 +38,26 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def ordinary_ids(folder: str) -> Callable[[str], list[int]]:
+    """Gives the ids of a text.  Names of special tokens in it are ordinary text.
+
+    tiktoken and tokenizers give the same ids; tiktoken takes about a quarter of the time, but
+    fails on very long white space.
+    """
+    quick, whole = encoder(folder).encode_ordinary, None
+
+    def encode(text: str) -> list[int]:
+        nonlocal whole
+        if len(text) < LONG_SPACE or all(m.end() - m.start() < LONG_SPACE for m in re.finditer(r"\s+", text)):
+            return quick(text)
+        if whole is None:
+            whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+            whole.encode_special_tokens = True
+        return whole.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """A bin for each size, largest sizes first, each in the fullest bin that has room."""
     bins = np.empty(len(sizes), np.int64)
@@ -95,7 +119,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, end_id: int
     saves next to nothing.
     """
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ids, cut = encoder(tokenizer_dir).encode_ordinary, [], []
+        encode, ids, cut = ordinary_ids(tokenizer_dir), [], []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for n, piece in enumerate(pieces(text.as_py(), encode, end_id, capacity)):

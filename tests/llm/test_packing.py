@@ -51,6 +51,11 @@ def test_every_token_is_packed_once(spark):
     assert check(spark, texts, task_bins=5)[0] <= 1.1 * total / 64 + 1
 
 
+def test_very_long_white_space(spark):
+    texts = ["a" + " " * 1_100_000 + "b<|endoftext|>", "\n" * 1_100_000, "a b"]
+    check(spark, texts, capacity=2048)
+
+
 def test_documents_that_cannot_share_a_sequence(spark):
     assert check(spark, ["the " * 40] * 30, task_bins=4)[0] == 30
 
