@@ -41,6 +41,20 @@ def test_rule_that_ends_inside_a_token(spark):
         "/shopping/1": "block", "/sho": "allow"}
 
 
+def test_unwanted_words_count_where_no_rule_fits(spark):
+    expected = {"http://m.casino-win.example.com/en/1": (None, "block"),
+                "http://free-bets.example.com:80": (None, "block"),
+                "http://a.com/x/Free-Bets_today.html": (None, "block"),
+                "http://a.com/free/bets": (None, "allow"), "http://a.com/casino-history": (None, "allow"),
+                "http://casinova.com/": (None, "allow"), "http://adult-education.com/": (None, "allow"),
+                "http://adult-x.example.net/en/1": ("example.net/en/", "allow"),
+                "http://spam.example.com/de/1": ("example.com/de/", "block")}
+    pages = spark.createDataFrame([(u,) for u in expected], "url string")
+    rows = url_filters.judge(pages, spark.createDataFrame(RULES, "verdict string, rule string"),
+                             unwanted=spark.createDataFrame(url_filters.UNWANTED, "part string, phrase string"))
+    assert {r.url: (r.rule, r.verdict) for r in rows.collect()} == expected
+
+
 def test_no_python_in_the_plan(spark, capsys):
     pages = spark.createDataFrame([("http://a.com/",)], "url string")
     url_filters.judge(pages, spark.createDataFrame(RULES, "verdict string, rule string")).explain()
