@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,33 @@ TEMPLATES = [
     ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the "
               "terms of the GNU General Public License as published by the Free Software "
               "Foundation, either version 3 of the License"),
+    ("gpl-2", "This program is free software; you can redistribute it and/or modify it under the "
+              "terms of the GNU General Public License as published by the Free Software "
+              "Foundation; either version 2 of the License"),
+    ("agpl-3", "This program is free software: you can redistribute it and/or modify it under the "
+               "terms of the GNU Affero General Public License as published by the Free Software "
+               "Foundation, either version 3 of the License"),
+    ("lgpl-2.1", "This library is free software; you can redistribute it and/or modify it under the "
+                 "terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation; either version 2.1 of the License"),
+    ("lgpl-3", "This library is free software: you can redistribute it and/or modify it under the "
+               "terms of the GNU Lesser General Public License as published by the Free Software "
+               "Foundation, either version 3 of the License"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 "
                  "International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 "
                  "International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution NoDerivatives 4.0 "
+                 "International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution NonCommercial "
+                    "ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution NonCommercial "
+                    "NoDerivatives 4.0 International License"),
 ]
+#: Words that tell licences of nearly the same text apart, besides their versions.
+MARKS = {b"lesser", b"affero", b"noncommercial", b"sharealike", b"noderivatives", b"noderivs"}
 #: A-Z as a-z; other ASCII characters than letters and digits end a word.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
@@ -45,6 +66,17 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+def marks(text: list[bytes]) -> set[bytes]:
+    """The ``MARKS`` and version numbers (2.0 as 2) among the words of a text."""
+    found = MARKS.intersection(text)
+    for i, word in enumerate(text):
+        if word in (b"version", b"v"):
+            number = list(takewhile(bytes.isdigit, text[i + 1:i + 4]))
+            if number:
+                found.add(b".".join(number).removesuffix(b".0"))
+    return found
+
+
 RESULT = pa.struct([
     ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()),
     ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()),
@@ -140,7 +172,7 @@ class Scanner:
             longer = {end - 1 for end, n, _ in found if n > 1 and length.get(end - 1) == n - 1}
             long += [(end - n, end, state) for end, n, state in found
                      if n >= self.least_words and end not in longer]
-        spans = self.chain(long)
+        spans = self.chain(long, text)
         labels = {label for _, label in base}
         return {"n_words": len(text), "n_base": len(base),
                 "first_word": min((i for i, _ in base), default=None),
@@ -150,11 +182,11 @@ class Scanner:
                 "score": 1.0 if base else max((s["share"] for s in spans), default=0.0),
                 "spans": spans}
 
-    def chain(self, matches: list[tuple[int, int, int]]) -> list[dict]:
+    def chain(self, matches: list[tuple[int, int, int]], text: list[bytes]) -> list[dict]:
         """Spans (label, first word, words, share of the template that they cover).
 
         Matches of one template follow each other in its order, with at most ``gap``
-        words between them.  Where spans overlap, the fullest one stays.
+        words between them, and hold the same marks as the template.  Where spans overlap, the fullest one stays.
         """
         open_, closed = {}, []
         for start, end, state in matches:
@@ -175,7 +207,8 @@ class Scanner:
         for n, first, end, _, count in sorted(closed, key=lambda c: (-c[4] / size(c[0]), c)):
             if count < self.least_share * size(n):
                 break
-            if all(end <= s["first"] or first >= s["first"] + s["words"] for s in spans):
+            if marks(text[first:end]) == marks(self.automaton.texts[n]) and all(
+                    end <= s["first"] or first >= s["first"] + s["words"] for s in spans):
                 spans.append({"label": self.templates[n - len(self.phrases)][1], "first": first,
                               "words": end - first, "share": count / size(n)})
         return sorted(spans, key=lambda s: s["first"])

@@ -43,6 +43,21 @@ def test_templates(spark):
     assert 0.8 <= rows[1].score < 1 and rows[2].score == 0
 
 
+def test_licences_of_nearly_the_same_text(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the "
+           "GNU {}General Public License as published by the Free Software Foundation; either version "
+           "{} of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    expected = {gnu.format("program", "", "2"): "gpl-2", gnu.format("program", "", "3"): "gpl-3",
+                gnu.format("program", "Affero ", "3"): "agpl-3", gnu.format("library", "Lesser ", "2.1"): "lgpl-2.1",
+                gnu.format("program", "Lesser ", "3"): "lgpl-3", gnu.format("program", "", "9"): "",
+                cc.format(""): "cc-by", cc.format("-ShareAlike"): "cc-by-sa", cc.format("-NoDerivatives"): "cc-by-nd",
+                cc.format("-NonCommercial"): "cc-by-nc", cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+                cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd"}
+    rows = licences.scan(documents(spark, list(expected))).collect()
+    assert {list(expected)[r.doc_id]: r.labels for r in rows} == expected
+
+
 def test_automaton_gives_the_longest_match():
     texts = [t.split() for t in ("a b c b c a", "b c a b", "c c")]
     known = {tuple(t[i:j]) for t in texts for i in range(len(t)) for j in range(i + 1, len(t) + 1)}
