@@ -255,7 +255,7 @@ def removed(texts: Texts, replies: list[dict], n_shards: int) -> np.ndarray:
                 places[i] = more[at:at + n]
                 at += n
     doc, at = texts.doc[runs], texts.at[runs]
-    whole = first[text] < doc
+    whole = (first[text] < doc) & (first[text] != LAST - 1)  # those have a document for each place
     single = [a + np.flatnonzero(places[t] < d) for a, t, d in zip(
         at.tolist(), text.tolist(), doc.tolist()) if t in places] if places else []
     starts = np.concatenate([at[whole], *single])

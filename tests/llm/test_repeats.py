@@ -53,6 +53,16 @@ def test_removed_bytes_equal_those_of_a_plain_search(spark, monkeypatch):
     check(spark, texts)
 
 
+def test_rows_without_id_lose_only_what_others_hold(spark):
+    rng = random.Random(7)
+    some = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    shared = [some(120) for _ in range(20)]
+    texts = [(i, f"{some(90)}<{s}>{some(90)}") for i, s in enumerate(shared)]
+    texts += [(None, f"{some(90)}[{s}]{some(90)}") for s in shared]
+    rows = repeats.without_repeats(documents(spark, texts)).collect()
+    assert sorted(r.n_removed for r in rows) == [0] * 20 + [120] * 20
+
+
 def test_chunks_and_shards_change_nothing():
     rng = random.Random(9)
     text = "".join(rng.choice("abc ") for _ in range(3000))
