@@ -171,9 +171,8 @@ def send_strings(n_shards: int):
 def earliest(strings: list[bytes], first: np.ndarray) -> np.ndarray:
     """For each place in ``strings``, the first document that holds the ``LEAST`` bytes there.
 
-    Suffix order brings suffixes that share so many bytes together.  Going to the
-    previous or next one of a smaller document, as long as the common prefix is
-    that long, ends at the smallest document among them.
+    Suffix order brings suffixes that share so many bytes together as one group, and
+    the smallest document of the group is the first.
     """
     sizes = np.array([len(s) - LEAST + 1 for s in strings])
     skipped = np.repeat(np.arange(len(strings)) * (LEAST - 1), sizes)
