@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.session import new_work_dir
@@ -90,3 +90,22 @@ def restored(data: bytes, size: int, kind=None) -> np.ndarray | bytes:
     n = size * np.dtype(kind).itemsize if kind else size
     raw = pa.Codec("zstd").decompress(data, n, asbytes=True) if n else b""
     return np.frombuffer(raw, kind) if kind else raw
+
+
+class Rewritten:
+    """A table that a job writes anew in each of its rounds, in a folder of its own.
+
+    Only the last copy is kept: ``write`` deletes the one before, so frames made from
+    it can't be used any more.  What it returns reads the new copy alone.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder, self.copies = spark, new_work_dir(spark, name), 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{self.copies + 1}")
+        if self.copies:
+            before = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.copies}")
+            before.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(before, True)
+        self.copies += 1
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{self.copies}")
