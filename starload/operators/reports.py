@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload import schemas as S
+from starload.operators.ranks import with_scores
+from starload.session import written
 
 MONTH = "yyyy-MM"
 
@@ -106,6 +108,19 @@ def customer_lifetime(clean: DataFrame) -> DataFrame:
             .withColumn("repeat", F.col("orders") >= 2))
 
 
+def customer_rfm(lifetime: DataFrame) -> DataFrame:
+    """Each buyer's recency, frequency and spend, scored from 1 (worst) to 5 by rank.
+
+    ``lifetime`` is ``customer_lifetime``'s; people without a purchase time are left out."""
+    day = F.datediff(F.to_date("last_purchase"), F.lit("1970-01-01").cast("date"))
+    people = written(lifetime.where(F.col("last_purchase").isNotNull())
+                     .select("customer_unique_id", day.alias("day"), "orders", "total_sum"), "buyers")
+    latest = people.agg(F.max("day")).first()[0]
+    scored = with_scores(people, {"day": "r_score", "orders": "f_score", "total_sum": "m_score"})
+    return scored.select("customer_unique_id", (F.lit(latest) - F.col("day")).cast("int").alias("recency_days"),
+                         "orders", "total_sum", "r_score", "f_score", "m_score")
+
+
 def _month_index(ts: F.Column) -> F.Column:
     return F.year(ts) * 12 + F.month(ts)
 

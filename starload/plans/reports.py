@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload import schemas as S
+from starload.operators import history as H
 from starload.operators import reports as R
 from starload.operators import sketches as SK
-from starload.plans.audit import current_customers, current_orders
+from starload.operators.baskets import bought_together
+from starload.operators.cleaning import prepare_orders
+from starload.plans.audit import current_customers, current_orders, dim_customers_scd2
 from starload.plans.prepare import clean_layer_frame, clean_order_items
+from starload.sources.inputs import read_input
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,6 +64,23 @@ def customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.customer_lifetime(_clean(spark, source_dir))
 
 
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and spend."""
+    return R.customer_rfm(customer_lifetime(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return bought_together(_clean(spark, source_dir))
+
+
+def fact_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sold item with its customer's city and state as of the order's arrival."""
+    orders = prepare_orders(read_input(spark, source_dir, S.ORDERS))
+    return H.at_customer_version(_clean(spark, source_dir), H.first_drops(orders),
+                                 dim_customers_scd2(spark, source_dir))
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers per first-purchase cohort and month offset."""
     return R.cohort_retention(_clean(spark, source_dir))
