@@ -3,9 +3,9 @@
 Each file is the set of ``feed_lines`` rows sharing a ``feed_id``; line 0 is
 its header.  Splitting is a regular-expression split on commas outside double
 quotes, then each field is unquoted (a doubled quote inside quotes is one
-quote).  Everything stays in JVM-side array expressions; files are related to
-their headers by an equi-join on ``feed_id``, so neither a large file nor many
-files pass through one task or the driver.
+quote).  Everything stays in JVM-side array expressions.  Lines meet their file's
+header in an equi-join on ``feed_id`` whose other side has one row per file, so
+neither a large file nor many files pass through one task or the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas as S
-from starload.functions.text import is_missing_token, normalize_name
+from starload.functions.text import normalize_name, null_if_missing
 
 # Comma followed by an even number of quotes up to the end of the line.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -76,67 +76,77 @@ def normalized_columns(lines: DataFrame) -> DataFrame:
                                                      "collides")
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields and their file's header."""
-    h = headers(lines).select("feed_id", "names", "collides")
-    d = lines.where(F.col("line_no") >= 1).select(
-        "feed_id", "file_kind", "line_no", "line", split_fields(F.col("line")).alias("fields"))
-    return (d.join(h, "feed_id")
-            .withColumn("expected_fields", F.size("names").cast("int"))
-            .withColumn("actual_fields", F.size("fields").cast("int")))
-
-
-def field(name: str) -> Column:
-    """The field bound to header name ``name`` (NULL if the header lacks it)."""
-    pos = F.array_position(F.col("names"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-
-
-def value(name: str) -> Column:
-    """Bound field with the empty field and missing-value tokens as NULL."""
-    f = field(name)
-    return F.when(is_missing_token(f), F.lit(None).cast("string")).otherwise(f)
-
-
-def numeric_problem(kind: str) -> Column:
-    """True when some numeric field of the line is present but malformed."""
-    bad = F.lit(False)
-    for name, pattern in NUMERIC_RULES[kind].items():
-        v = value(name)
-        bad = bad | F.coalesce(v.isNotNull() & ~v.rlike(pattern), F.lit(False))
-    return bad
+def files(lines: DataFrame) -> DataFrame:
+    """One row per file, judged by its header.
+
+    names: the normalised names, NULL without a header line; collides: two are equal;
+    positions: where each column of the file's target table stands (0: nowhere);
+    missing_in_table and missing_in_file: both differences to the target, sorted;
+    data_lines: how many lines follow the header."""
+    header = F.min(F.when(F.col("line_no") == 0, F.struct("line_id", "line")))["line"]
+    each = lines.groupBy("feed_id").agg(
+        F.min("file_kind").alias("file_kind"), header.alias("header"),
+        F.count_if(F.col("line_no") >= 1).alias("data_lines"))
+    each = each.withColumn("names", F.transform(split_fields(F.col("header")), normalize_name))
+    target = _by_kind(lambda kind: F.array(*[F.lit(c) for c in TARGET_COLUMNS[kind]]))
+    names = F.col("names")
+    return each.select(
+        "feed_id", "file_kind", "names", "data_lines",
+        (F.size(F.array_distinct(names)) < F.size(names)).alias("collides"),
+        F.transform(target, lambda c: F.array_position(names, c).cast("int")).alias("positions"),
+        F.array_sort(F.array_except(names, target)).alias("missing_in_table"),
+        F.array_sort(F.array_except(target, names)).alias("missing_in_file"))
+
+
+def _by_kind(expression) -> Column:
+    """``expression(kind)`` of the row's file kind; NULL for kinds without a target table."""
+    chosen = None
+    for kind in TARGET_COLUMNS:
+        is_kind = F.col("file_kind") == kind
+        chosen = F.when(is_kind, expression(kind)) if chosen is None else chosen.when(is_kind, expression(kind))
+    return chosen
+
+
+def typed(kind: str) -> list[Column]:
+    """The target columns of ``kind`` from ``values``; NULL where a text isn't a value of the type."""
+    out = []
+    for i, name in enumerate(TARGET_COLUMNS[kind]):
+        text = F.get("values", F.lit(i))
+        if not isinstance(TYPES[kind][name], T.StringType):
+            text = F.when(text.rlike(NUMERIC_RULES[kind][name]), text.try_cast(TYPES[kind][name]))
+        out.append(text.alias(name))
+    return out
+
+
+def judged_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Data lines of the files in ``known`` (rows of ``files``), each split once.
+
+    values: the text for each column of the target table, bound by header name, with the
+    empty field and missing-value tokens as NULL; reason: header (its names collide),
+    field_count, bad_number (also a number too large for its column), or NULL if good."""
+    about = known.where(F.col("names").isNotNull()).select(
+        "feed_id", "positions", "collides", F.size("names").alias("expected_fields"))
+    d = (lines.where(F.col("line_no") >= 1)
+         .select("feed_id", "file_kind", "line_no", "line", split_fields(F.col("line")).alias("fields"))
+         .join(about, "feed_id"))
+    bound = F.transform("positions", lambda at: F.when(at > 0, F.get("fields", at - 1)))
+    d = d.select("feed_id", "file_kind", "line_no", "line", "collides", "expected_fields",
+                 F.size("fields").alias("actual_fields"), F.transform(bound, null_if_missing).alias("values"))
+
+    def bad_number(kind: str) -> Column:
+        found = [F.get("values", F.lit(i)).isNotNull() & c.isNull()
+                 for i, (name, c) in enumerate(zip(TARGET_COLUMNS[kind], typed(kind))) if name in NUMERIC_RULES[kind]]
+        return F.array_contains(F.array(*found), True)
+    reason = (F.when(F.col("collides"), F.lit("header"))
+              .when(F.col("actual_fields") != F.col("expected_fields"), F.lit("field_count"))
+              .when(_by_kind(bad_number), F.lit("bad_number")))
+    return d.withColumn("reason", reason).drop("collides")
 
 
-def line_problems(d: DataFrame) -> DataFrame:
-    """``reason`` per data line: header, field_count, bad_number or NULL (good)."""
-    reason = (F.when(F.col("collides"), F.lit("header"))
-              .when(F.col("actual_fields") != F.col("expected_fields"), F.lit("field_count")))
-    for kind in NUMERIC_RULES:
-        reason = reason.when((F.col("file_kind") == kind) & numeric_problem(kind),
-                             F.lit("bad_number"))
-    return d.withColumn("reason", reason)
-
-
-def typed_rows(d: DataFrame, kind: str) -> DataFrame:
-    """Bind each line's fields by name to the kind's columns, typed."""
-    cols = []
-    for name in TARGET_COLUMNS[kind]:
-        t = TYPES[kind][name]
-        v = value(name)
-        if isinstance(t, T.StringType):
-            cols.append(v.alias(name))
-        elif isinstance(t, T.IntegerType):
-            cols.append(F.when(v.rlike(WHOLE), v.try_cast("int")).alias(name))
-        else:
-            cols.append(F.when(v.rlike(PLAIN_DECIMAL), v.try_cast("double")).alias(name))
-    return d.select("feed_id", "line_no", *cols)
-
-
-def header_check(names: Column, kind: str) -> tuple[Column, Column]:
-    """(names the target lacks, target names the file lacks), each sorted."""
-    target = F.array(*[F.lit(c) for c in TARGET_COLUMNS[kind]])
-    return (F.array_sort(F.array_except(names, target)),
-            F.array_sort(F.array_except(target, names)))
+def typed_rows(judged: DataFrame, kind: str) -> DataFrame:
+    """The good lines of one file kind as rows of its target table."""
+    return (judged.where(F.col("reason").isNull() & (F.col("file_kind") == kind))
+            .select("feed_id", "line_no", *typed(kind)))
 
 
 def check_header(file_columns: Sequence[str], table_columns: Sequence[str]) -> None:

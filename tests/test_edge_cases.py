@@ -171,7 +171,7 @@ def test_line_splitting_and_binding_by_name(spark):
     assert [(r.feed_id, r.customer_id, r.customer_city, r.customer_zip_code_prefix,
              r.customer_unique_id) for r in got] == [(10, "c1", 'rio, "centro"', 1310, None)]
     bad = {(r.feed_id, r.reason) for r in
-           FD.line_problems(FD.data_lines(lines)).where("reason is not null").collect()}
+           FD.judged_lines(lines, FD.files(lines)).where("reason is not null").collect()}
     assert bad == {(11, "header"), (12, "bad_number")}
 
 
