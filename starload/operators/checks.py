@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas as S
-from starload.functions.text import business_key, is_missing_token
+from starload.functions.text import business_key, is_missing_token, null_if_missing
+from starload.operators.picks import latest_per_key
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -183,3 +184,31 @@ def drop_volume_report(df: DataFrame, table: S.InputTable) -> DataFrame:
                     "rows", "keys", F.coalesce("new_keys", F.lit(0)).cast("long")
                     .alias("new_keys"),
                     (F.col("rows") - F.col("_distinct")).alias("repeated_rows")))
+
+
+def load_reconciliation(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Where each delivered order item ends up: items and their value per drop and outcome.
+
+    An item is the latest delivered row of its (order_id, order_item_id); each distinct row
+    without order_id is an item of its own.  Outcomes: no_order_id, no_header (no order of
+    that id was ever delivered), no_customer (none of its headers names a customer), or
+    in_fact.  Items are added up per order before they meet the headers, of which one row
+    per order is left."""
+    items = items.withColumn("order_id", null_if_missing(F.col("order_id")))
+    landing = S.ITEMS.landing_columns
+    known = latest_per_key(items.where(F.col("order_id").isNotNull()), S.ITEMS.key, landing)
+    unknown = items.where(F.col("order_id").isNull()).distinct()
+    zero = F.lit(0).cast(S.MONEY)
+    value = F.sum(F.coalesce("price", zero) + F.coalesce("freight_value", zero)).alias("value")
+    count = F.count(F.lit(1)).alias("items")
+    has_customer = F.max(null_if_missing(F.col("customer_id")).isNotNull()).alias("has_customer")
+    headers = (orders.select(null_if_missing(F.col("order_id")).alias("order_id"), "customer_id")
+               .where(F.col("order_id").isNotNull()).groupBy("order_id").agg(has_customer))
+    outcome = (F.when(F.col("has_customer").isNull(), "no_header")
+               .when(F.col("has_customer"), "in_fact").otherwise("no_customer"))
+    found = (known.groupBy("order_id", "load_batch").agg(count, value).join(headers, "order_id", "left")
+             .select("load_batch", outcome.alias("outcome"), "items", "value"))
+    lost = unknown.groupBy("load_batch").agg(count, value).select(
+        "load_batch", F.lit("no_order_id").alias("outcome"), "items", "value")
+    return (found.unionByName(lost).groupBy("load_batch", "outcome")
+            .agg(F.sum("items").alias("items"), F.sum("value").cast(S.MONEY).alias("value")))

@@ -52,6 +52,13 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return joined.select(*out)
 
 
+def with_stored_values(batch: DataFrame, target: DataFrame, keys: Sequence[str],
+                       columns: Sequence[str]) -> DataFrame:
+    """``batch`` with ``columns`` that it lacks, as ``target`` (one row per key) holds them."""
+    held = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys], *columns)
+    return batch.join(held, _key_on(batch, held, keys, "_t_", True), "left").select(*batch.columns, *columns)
+
+
 def new_keys_only(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key is not yet in ``target`` (NULL key parts equal)."""
     t = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])

@@ -67,6 +67,12 @@ def items_before_header(spark: SparkSession, source_dir: str) -> DataFrame:
                                  read_input(spark, source_dir, S.ORDERS))
 
 
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many delivered order items reach the clean fact, and why the others do not."""
+    return K.load_reconciliation(read_input(spark, source_dir, S.ITEMS),
+                                 read_input(spark, source_dir, S.ORDERS))
+
+
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer records no order refers to."""
     return K.customers_without_orders(read_input(spark, source_dir, S.CUSTOMERS),

@@ -8,6 +8,8 @@ reads what was written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,27 @@ def keyed_upsert(spark: SparkSession, source_dir: str, target_dir: str | None =
     report = []
     for k in drops(items):
         n = PL.upsert_table(spark, path, items.where(F.col("load_batch") == k), S.ITEMS.key,
-                            S.ITEMS.landing_columns, PL.raw_schema(S.ITEMS), label=f"drop {k}")
+                            S.ITEMS.landing_columns, PL.raw_schema(S.ITEMS), label=f"drop {k}",
+                            drops=[k])
         report.append(("order_items_raw", k, n))
     _write_report(spark, t, report)
     return PL.read_raw(spark, t, "order_items_raw").select("_id", *S.ITEMS.columns,
                                                           *S.ITEMS.landing_columns)
 
 
+def partial_column_upsert(spark: SparkSession, deliveries: Sequence[DataFrame],
+                          target_dir: str | None = None) -> DataFrame:
+    """Upsert customer deliveries that may lack columns, one after the other.
+
+    A delivery sets the columns it has, NULLs included; the others keep their stored values.
+    Columns that no earlier delivery had are added to the table."""
+    t = _targets(spark, target_dir, "partial_column_upsert")
+    path, c = t.path(S.CUSTOMERS.raw_name), S.CUSTOMERS
+    for n, delivery in enumerate(deliveries, start=1):
+        PL.upsert_table(spark, path, delivery, c.key, c.landing_columns, PL.raw_schema(c), label=f"delivery {n}")
+    return PL.read_raw(spark, t, c.raw_name).select(*c.columns, *c.landing_columns)
+
+
 CUSTOMER_KEYED_SCHEMA = S.struct(S.CUSTOMER_FIELDS + [("first_batch", S.T.IntegerType())])
 
 

@@ -18,8 +18,8 @@ same input changes no table's content.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import TypeVar
 
@@ -33,7 +33,7 @@ from starload.operators import warehouse as W
 from starload.operators.joins import wide_fact_with_landing
 from starload.operators.picks import clean_layer_rows, latest_per_key
 from starload.operators.reports import month_text
-from starload.operators.upsert import merge_upsert
+from starload.operators.upsert import merge_upsert, with_stored_values
 from starload.sources import store
 from starload.sources.delimited import as_text, read_csv_text, write_csv
 from starload.sources.inputs import Inputs, read_inputs
@@ -82,16 +82,37 @@ class RunReport:
 # ---------------------------------------------------------------- raw layer
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-                 landing: list[str], schema: S.T.StructType, label: str | None = None) -> int:
-    """Add the latest row of each key in ``batch`` to the table at ``path``, unless it is
-    stored already; returns the number of batch rows processed.
-
-    Earlier versions stay until ``compact_table``: readers take the latest per key
-    (``current_rows``), so delivering an old drop again changes nothing."""
+                 landing: list[str], schema: S.T.StructType, label: str | None = None,
+                 drops: Sequence[int] | None = None, numbered: bool = True) -> int:
+    """Set the fields that ``batch`` carries for each of its keys; returns the number of
+    batch rows processed.
+
+    Of several rows with one key the latest counts.  Its NULLs are stored too, while columns
+    that the batch lacks keep their stored values.  ``schema`` may name columns that the
+    stored table doesn't have yet.
+
+    The new versions are appended; earlier ones stay until ``compact_table``, and readers take
+    the latest per key (``current_rows``).  Rows carry the number of their drop in
+    ``load_batch``, so delivering an old drop again changes nothing; only stored rows of
+    ``drops``, where given, are read to find out.  Rows of a delivery that isn't ``numbered``
+    count as the next drop after all stored ones, unless they equal the current rows."""
     obs = Observation(f"processed_{uuid.uuid4().hex}")
     counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    winners = latest_per_key(counted, keys, landing).withColumn("_id", business_key(*keys))
-    new = winners.select(*schema.fieldNames()).subtract(store.read(spark, path, schema))
+    rows = latest_per_key(counted, keys, [c for c in landing if c in batch.columns]) \
+        .withColumn("_id", business_key(*keys))
+    stored = store.read(spark, path, schema)
+    source = [c for c in schema.fieldNames() if c not in landing]
+    absent = [c for c in source if c not in rows.columns]
+    if absent:
+        rows = with_stored_values(rows, latest_per_key(stored, keys, landing), keys, absent)
+    if numbered:
+        known = stored if drops is None else stored.where(F.col("load_batch").isin(*drops))
+        new = rows.select(*schema.fieldNames()).subtract(known)
+    else:
+        last = stored.agg(F.max("load_batch")).first()[0] or 0
+        landed = {c: F.lit(last + 1 if c == "load_batch" else None).cast(schema[c].dataType) for c in landing}
+        new = (rows.select(*source).subtract(latest_per_key(stored, keys, landing).select(*source))
+               .withColumns(landed).select(*schema.fieldNames()))
     store.append(spark, new, path, label=label)
     return store.observed_count(obs, batch)
 
@@ -116,7 +137,7 @@ def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
 
 
 def load_raw_layer(spark: SparkSession, raw: Inputs, targets: Targets,
-                   label: str | None = None) -> dict[str, int]:
+                   label: str | None = None, numbered: bool = True) -> dict[str, int]:
     """Upsert the four raw inputs, uncleaned, each on its business key."""
     frames = {"orders_raw": raw.orders, "order_items_raw": raw.items,
               "customers_raw": raw.customers, "products_raw": raw.products}
@@ -124,7 +145,7 @@ def load_raw_layer(spark: SparkSession, raw: Inputs, targets: Targets,
     def task(name: str, df: DataFrame) -> Callable[[], int]:
         t = RAW_TABLES[name]
         return lambda: upsert_table(spark, targets.path(name), C.normalize_columns(df), t.key,
-                                    t.landing_columns, raw_schema(t), label)
+                                    t.landing_columns, raw_schema(t), label, numbered=numbered)
     return concurrently({name: task(name, df) for name, df in frames.items()})
 
 
@@ -201,9 +222,11 @@ def validate_staging(staging: DataFrame) -> None:
 
 
 def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = None,
-                   stop_before_fact: bool = False) -> dict[str, int]:
-    """Validate staging, and append new dimension and fact keys (first write wins)."""
-    staging = read_staging(spark, targets)
+                   stop_before_fact: bool = False, staging: DataFrame | None = None) -> dict[str, int]:
+    """Validate staging, and append new dimension and fact keys (first write wins).
+    ``staging`` is what the table holds now unless given."""
+    if staging is None:
+        staging = read_staging(spark, targets)
     dim_c, dim_p = read_dim_customers(spark, targets), read_dim_products(spark, targets)
     fact = read_fact(spark, targets)
     new_c, new_p, new_f = W.new_rows(staging, dim_c, dim_p, fact)
@@ -228,7 +251,7 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
     orphans = W.orphan_references(staged["fact_orders"],
                                   dim_c.unionByName(staged["dim_customers"]),
                                   dim_p.unionByName(staged["dim_products"]))
-    missing = orphans.limit(5).collect()
+    missing = orphans.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("first")).collect()
     if missing:
         raise LoadError(f"fact rows would reference unknown keys, nothing loaded: {missing}")
     added = {"dim_customers": pending["dim_customers"].commit(),
@@ -247,32 +270,98 @@ def reset_warehouse(spark: SparkSession, targets: Targets, label: str | None = N
 
 # ---------------------------------------------------------------------- run
 
+class Lanes:
+    """One thread for each step of a load, so that successive runs overlap.
+
+    Steps of one lane happen in the order they are given, and none starts after one
+    before it in its lane has failed.  A table that only one lane writes thus sees the
+    runs one after the other."""
+
+    def __init__(self) -> None:
+        self.pools: dict[str, ThreadPoolExecutor] = {}
+        self.last: dict[str, Future] = {}
+
+    def step(self, lane: str, work: Callable[..., T], *needs: Future) -> Future:
+        """Calls ``work`` with the results of ``needs`` once they and the lane's last step are done."""
+        before = self.last.get(lane)
+
+        def run() -> T:
+            if before is not None:
+                before.result()
+            return work(*[n.result() for n in needs])
+        pool = self.pools.setdefault(lane, ThreadPoolExecutor(max_workers=1))
+        self.last[lane] = pool.submit(run)
+        return self.last[lane]
+
+    def __enter__(self) -> Lanes:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for pool in self.pools.values():
+            pool.shutdown(wait=True)
+
+
+def start_run(spark: SparkSession, read: Callable[[], Inputs], targets: Targets, lanes: Lanes,
+              label: str | None = None, stop_before_fact: bool = False, numbered: bool = True) -> Future:
+    """Start one run over the inputs that ``read`` gives; its result is the ``RunReport``.
+
+    The warehouse load waits for all other layers of the run, so a run that fails there
+    leaves them complete.  ``numbered`` is false for inputs that don't name their drops."""
+    def plan() -> tuple[Inputs, DataFrame]:
+        raw = read()
+        return raw, wide_fact_with_landing(C.clean_orders(raw.orders), C.clean_order_items(raw.items),
+                                           C.clean_customers(raw.customers), C.clean_products(raw.products))
+
+    def write_wide(planned: tuple[Inputs, DataFrame]) -> DataFrame:
+        # The wide fact feeds two sinks, so it is written once and read by both.
+        store.replace(spark, planned[1], targets.path("wide_fact"), label=label)
+        return store.read(spark, targets.path("wide_fact"), planned[1].schema)
+
+    def publish(wide: DataFrame) -> tuple[int, DataFrame]:
+        export_csv(wide, targets)
+        return load_staging(spark, targets, label), read_staging(spark, targets)
+
+    def load(raw: dict[str, int], clean: int, staged: tuple[int, DataFrame]) -> RunReport:
+        return RunReport(raw, clean, staged[0],
+                         load_warehouse(spark, targets, label, stop_before_fact, staged[1]))
+
+    planned = lanes.step("plan", plan)
+    raw = lanes.step("raw", lambda p: load_raw_layer(spark, p[0], targets, label, numbered), planned)
+    wide = lanes.step("wide", write_wide, planned)
+    clean = lanes.step("clean", lambda w: load_clean_layer(spark, w, targets, label), wide)
+    staged = lanes.step("staging", publish, wide)
+    return lanes.step("warehouse", load, raw, clean, staged)
+
+
 def etl_run(spark: SparkSession, source_dir: str, targets: Targets,
             upto_batch: int | None = None, label: str | None = None,
             stop_before_fact: bool = False, source_format: str = "parquet") -> RunReport:
     """One complete run over the drops delivered so far: raw layer, cleaning,
     wide fact, clean layer, CSV, staging and the validated warehouse load.
     ``source_format`` csv reads delivered CSV files."""
-    report = RunReport()
-    raw = read_inputs(spark, source_dir, upto_batch, source_format)
-    orders = C.clean_orders(raw.orders)
-    items = C.clean_order_items(raw.items)
-    customers = C.clean_customers(raw.customers)
-    products = C.clean_products(raw.products)
-    # The wide fact feeds two sinks, so it is written once and read by both.
-    wide = wide_fact_with_landing(orders, items, customers, products)
-    done = concurrently({
-        "raw": lambda: load_raw_layer(spark, raw, targets, label),
-        "wide": lambda: store.replace(spark, wide, targets.path("wide_fact"), label=label),
-    })
-    report.raw_rows_processed = done["raw"]
-    stored = store.read(spark, targets.path("wide_fact"), wide.schema)
-
-    def publish() -> int:
-        export_csv(stored, targets)
-        return load_staging(spark, targets, label)
-    done = concurrently({"clean": lambda: load_clean_layer(spark, stored, targets, label),
-                         "staged": publish})
-    report.clean_rows, report.staged_rows = done["clean"], done["staged"]
-    report.added = load_warehouse(spark, targets, label, stop_before_fact)
-    return report
+    return run_inputs(spark, lambda: read_inputs(spark, source_dir, upto_batch, source_format), targets,
+                      label, stop_before_fact, numbered=source_format != "csv")
+
+
+def run_inputs(spark: SparkSession, read: Callable[[], Inputs], targets: Targets, label: str | None = None,
+               stop_before_fact: bool = False, numbered: bool = True) -> RunReport:
+    """One complete run over the inputs that ``read`` gives."""
+    with Lanes() as lanes:
+        return start_run(spark, read, targets, lanes, label, stop_before_fact, numbered).result()
+
+
+def etl_runs(spark: SparkSession, source_dir: str, targets: Targets, drops: Sequence[int],
+             ahead: int = 3) -> None:
+    """A run for each of ``drops``, in order, over what was delivered up to it.
+
+    While one run loads the warehouse, up to ``ahead`` later ones already fill the layers
+    before it; each table still sees all runs in order.  After a failed run no later one
+    loads the warehouse."""
+    with Lanes() as lanes:
+        started: list[Future] = []
+        for k in drops:
+            if len(started) > ahead:
+                started[-1 - ahead].result()
+            started.append(start_run(spark, lambda k=k: read_inputs(spark, source_dir, k), targets, lanes, str(k)))
+        for run in started:
+            run.result()

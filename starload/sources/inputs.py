@@ -27,12 +27,11 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def typed_field(name: str, dtype: S.T.DataType) -> F.Column:
-    """One CSV field as its declared type.  Text keeps its missing-value tokens, which
-    cleaning handles; in other columns they are NULL, and any other text must parse."""
-    text = F.col(name)
+    """One CSV field as its declared type.  An empty field or a missing-value token is NULL,
+    ids included; any other text must parse."""
     if isinstance(dtype, S.T.StringType):
-        return text
-    text = null_if_missing(F.trim(text))
+        return null_if_missing(F.col(name))
+    text = null_if_missing(F.trim(F.col(name)))
     if isinstance(dtype, S.T.IntegerType):
         parsed = X.parse_int(text)
     elif isinstance(dtype, S.T.DecimalType):
@@ -88,6 +87,12 @@ def read_inputs(spark: SparkSession, source_dir: str, upto_batch: int | None = N
                     for t in (S.ORDERS, S.ITEMS, S.CUSTOMERS, S.PRODUCTS)))
 
 
+def read_csv_inputs(spark: SparkSession, orders: str, items: str, customers: str, products: str) -> Inputs:
+    """The four inputs from delivered CSV files at these paths; a missing one fails."""
+    return Inputs(read_csv_input(spark, orders, S.ORDERS), read_csv_input(spark, items, S.ITEMS),
+                  read_csv_input(spark, customers, S.CUSTOMERS), read_csv_input(spark, products, S.PRODUCTS))
+
+
 def drops(df: DataFrame) -> list[int]:
     """The drop numbers present in an input, ascending (one small row per drop)."""
     return [r[0] for r in df.select("load_batch").distinct().orderBy("load_batch").collect()]
