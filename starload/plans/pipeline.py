@@ -41,7 +41,10 @@ from starload.sources.inputs import Inputs, read_inputs
 T = TypeVar("T")
 RAW_TABLES = {t.raw_name: t for t in S.INPUTS}
 FACT_PARTITION = "purchase_month"
-FACT_STORED_SCHEMA = S.struct(S.FACT_FIELDS + [(FACT_PARTITION, S.T.StringType())])
+#: ``loaded_by`` is the label of the run that added the row.
+FACT_STORED_SCHEMA = S.struct(S.FACT_FIELDS + [("loaded_by", S.T.StringType()), (FACT_PARTITION, S.T.StringType())])
+#: Each run adds a piece to a table; with more pieces than this it is written as one copy again.
+MOST_PIECES = 12
 # Parquet bloom filter on product_id: a product lookup skips row groups whose
 # min/max range covers the id but which do not hold it.
 FACT_WRITE_OPTIONS = {"parquet.bloom.filter.enabled#product_id": "true"}
@@ -128,6 +131,13 @@ def compact_table(spark: SparkSession, path: str, current: DataFrame, label: str
     return store.replace(spark, current, path, label=label)
 
 
+def tidy(spark: SparkSession, path: str, rows: Callable[[], DataFrame], label: str | None = None,
+         partition_cols: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
+    """Make ``rows``, what the table's readers see, its one copy if it has many pieces."""
+    if len(store.live_parts(store.commits(spark, path))) > MOST_PIECES:
+        store.stage(spark, rows(), path, "replace", partition_cols, label, options).commit()
+
+
 def concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions as concurrent jobs (one driver thread each),
     so small tables do not leave the cluster idle while each waits its turn."""
@@ -143,9 +153,13 @@ def load_raw_layer(spark: SparkSession, raw: Inputs, targets: Targets,
               "customers_raw": raw.customers, "products_raw": raw.products}
 
     def task(name: str, df: DataFrame) -> Callable[[], int]:
-        t = RAW_TABLES[name]
-        return lambda: upsert_table(spark, targets.path(name), C.normalize_columns(df), t.key,
-                                    t.landing_columns, raw_schema(t), label, numbered=numbered)
+        def upsert() -> int:
+            t = RAW_TABLES[name]
+            n = upsert_table(spark, targets.path(name), C.normalize_columns(df), t.key,
+                             t.landing_columns, raw_schema(t), label, numbered=numbered)
+            tidy(spark, targets.path(name), lambda: read_raw(spark, targets, name), label)
+            return n
+        return upsert
     return concurrently({name: task(name, df) for name, df in frames.items()})
 
 
@@ -199,9 +213,9 @@ def read_dim_products(spark: SparkSession, targets: Targets) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, targets: Targets, with_month: bool = False,
-              with_part: bool = False) -> DataFrame:
-    df = store.read(spark, targets.path("fact_orders"), FACT_STORED_SCHEMA, with_part=with_part)
-    return df if with_month else df.drop(FACT_PARTITION)
+              with_run: bool = False) -> DataFrame:
+    df = store.read(spark, targets.path("fact_orders"), FACT_STORED_SCHEMA)
+    return df.drop(*[] if with_month else [FACT_PARTITION], *[] if with_run else ["loaded_by"])
 
 
 def laid_out_fact(rows: DataFrame) -> DataFrame:
@@ -230,6 +244,7 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
     dim_c, dim_p = read_dim_customers(spark, targets), read_dim_products(spark, targets)
     fact = read_fact(spark, targets)
     new_c, new_p, new_f = W.new_rows(staging, dim_c, dim_p, fact)
+    labelled = new_f.withColumn("loaded_by", F.lit(label).cast("string"))
     # New rows are written first, invisible until committed.  Reads above are
     # pinned to the parts live when they were built, so recomputation is stable.
     pending = concurrently({
@@ -238,7 +253,7 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
                                              "append", label=label),
         "dim_products": lambda: store.stage(spark, new_p, targets.path("dim_products"),
                                             "append", label=label),
-        "fact_orders": lambda: store.stage(spark, laid_out_fact(new_f),
+        "fact_orders": lambda: store.stage(spark, laid_out_fact(labelled),
                                            targets.path("fact_orders"), "append",
                                            partition_cols=[FACT_PARTITION], label=label,
                                            options=FACT_WRITE_OPTIONS),
@@ -259,6 +274,14 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
     if stop_before_fact:
         raise StoppedForTest("stopped after the dimension appends")
     added["fact_orders"] = pending["fact_orders"].commit()
+    concurrently({
+        "dim_customers": lambda: tidy(spark, targets.path("dim_customers"),
+                                      lambda: read_dim_customers(spark, targets), label),
+        "dim_products": lambda: tidy(spark, targets.path("dim_products"),
+                                     lambda: read_dim_products(spark, targets), label),
+        "fact_orders": lambda: tidy(spark, targets.path("fact_orders"),
+                                    lambda: laid_out_fact(read_fact(spark, targets, with_run=True)), label,
+                                    [FACT_PARTITION], FACT_WRITE_OPTIONS)})
     return added
 
 
