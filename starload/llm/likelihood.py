@@ -267,7 +267,8 @@ def score(docs: DataFrame, train: str, vocabulary_path: str) -> DataFrame:
     if found:
         used = np.array([found.get(i, 0.0) for i in range(len(lattice.pieces))]) + 0.1
         lattice.weights = np.log(used / used.sum())
-    end_score = np.log10((ends + 0.5) / (n_train + 1))
+    # Words seen in training and the end share what unseen words leave.
+    end_score = np.log10((1 - new) * (ends / n_train if ends else 1))
     replies = written(sent.groupBy("shard").applyInArrow(
         answer_words(lattice, n_train, new), "block long, shard int, counts binary, scores binary"), "word-scores")
 

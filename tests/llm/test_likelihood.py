@@ -75,6 +75,15 @@ def test_likely_words_score_higher(spark, vocabulary):
     assert scores[20] > scores[21]
 
 
+@pytest.mark.parametrize("texts", [["a b a", "the the cat", "b"], ["", None], ["x" * 30, "y"], []])
+def test_probabilities_of_one_token_add_up_to_at_most_one(spark, vocabulary, texts):
+    words = ["a", "b", "the", "cat", "e", "t", "x" * 30, "y", "unseen", "an"]
+    docs = documents(spark, [*texts, "", *words]).withColumn("train", F.col("doc_id") < len(texts))
+    p = {r.doc_id - len(texts): 10 ** r.score for r in likelihood.score(docs, "train", vocabulary).collect()}
+    end = p[0]  # an empty text is an end only, and a word's text is the word and an end
+    assert 0 < end and end + sum(p[i + 1] / end for i in range(len(words))) <= 1 + 1e-6
+
+
 def test_nothing_to_learn_from_and_empty_table(spark, vocabulary):
     docs = documents(spark, ["a b", None]).withColumn("train", F.lit(None).cast("boolean"))
     rows = likelihood.score(docs, "train", vocabulary).collect()
