@@ -121,6 +121,23 @@ def customer_rfm(lifetime: DataFrame) -> DataFrame:
                          "orders", "total_sum", "r_score", "f_score", "m_score")
 
 
+def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales of the star schema by every subset of month, region and category.
+
+    ``by_month``, ``by_state`` and ``by_category`` tell a level's own columns from those it
+    adds up over, which are NULL like a missing value."""
+    levels = {"by_month": "purchase_month", "by_state": "customer_state", "by_category": "product_category_name"}
+    sales = (fact.join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
+             .join(products.select("product_id", "product_category_name"), "product_id", "left")
+             .withColumn("purchase_month", purchase_month()))
+    return (sales.cube(*levels.values())
+            .agg(*[(F.grouping(c) == 0).alias(by) for by, c in levels.items()],
+                 F.countDistinct("order_id").alias("orders"),
+                 F.countDistinct("customer_unique_id").alias("buyers"),
+                 F.count(F.lit(1)).alias("items"), _money_sum("total_price").alias("total_sum"))
+            .select(*levels, *levels.values(), "orders", "buyers", "items", "total_sum"))
+
+
 def _month_index(ts: F.Column) -> F.Column:
     return F.year(ts) * 12 + F.month(ts)
 

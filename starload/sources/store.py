@@ -12,8 +12,9 @@ one commit marker.  Readers see only committed parts: the parts from the last
 marker leaves an invisible folder that the next writer overwrites, so every write
 is all-or-nothing and a rerun is safe.  One writer per table is assumed.
 
-``replace`` rewrites the whole table (used by keyed upserts); ``append`` adds
-rows without touching earlier parts (used by first-write-wins warehouse loads).
+``replace`` rewrites the whole table (used by the clean layer and by compaction);
+``append`` adds rows without touching earlier parts (used by raw upserts, whose
+readers take the latest version, and by first-write-wins warehouse loads).
 Earlier parts are kept, never deleted, so a table can be read as of any commit.
 """
 
@@ -81,15 +82,14 @@ def live_parts(log: Sequence[Commit]) -> list[int]:
     return live
 
 
-def read(spark: SparkSession, path: str, schema: T.StructType,
-         with_part: bool = False) -> DataFrame:
+def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The committed content of a table.  ``schema`` lists the data columns in
     order, partition columns included (their values come from the folder
     names); missing columns read as NULL.  The set of parts is fixed when the
     DataFrame is built, so later commits never change what it reads."""
     parts = live_parts(commits(spark, path))
     full = T.StructType(list(schema.fields) + [T.StructField(PART, T.LongType(), True)])
-    cols = [f.name for f in schema.fields] + ([PART] if with_part else [])
+    cols = schema.fieldNames()
     if not parts:
         return spark.createDataFrame([], full).select(*cols)
     folders = [f"{path}/{PART}={n}" for n in parts]
