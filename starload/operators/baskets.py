@@ -42,7 +42,9 @@ def bought_together(items: DataFrame, block: int = BLOCK) -> DataFrame:
     how many times more often they meet than if orders were filled at random."""
     found = written(baskets(items).select("products"), "baskets")
     n = found.count()
-    alone = found.select(F.explode("products").alias("product")).groupBy("product").count()
+    # Written, as adaptive execution can only split a best-seller's pairs between tasks if the
+    # join's other side comes straight from a shuffle, not from this count.
+    alone = written(found.select(F.explode("products").alias("product")).groupBy("product").count(), "products_sold")
     a = alone.select(F.col("product").alias("product_a"), F.col("count").alias("orders_a"))
     b = alone.select(F.col("product").alias("product_b"), F.col("count").alias("orders_b"))
     pairs = product_pairs(found, block).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
