@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.functions import casts as X
-from starload.operators.picks import first_per_key
+from starload.operators.picks import first_per_key, latest_per_key
 from starload.operators.upsert import new_keys_only
 
 
@@ -61,6 +61,18 @@ def dim_product_rows(staging: DataFrame) -> DataFrame:
     return first_per_key(product_candidates(staging), ["product_id"], cols[1:]).select(*cols)
 
 
+def late_records(dimension: DataFrame, records: DataFrame) -> DataFrame:
+    """The stubs of ``dimension`` that ``records`` can fill, with their new values.
+
+    A stub has NULL in all columns but the first, its id: no record had arrived when the id
+    was first sold.  ``records`` holds the cleaned records with ``load_batch``, their drop;
+    the latest one counts, and of several in one drop the last by the other columns."""
+    key, *values = dimension.columns
+    stubs = dimension.where(F.coalesce(*[F.col(c).cast("string") for c in values]).isNull())
+    known = records.select(*dimension.columns, "load_batch").join(stubs.select(key), key, "left_semi")
+    return latest_per_key(known, [key], ["load_batch"]).select(*dimension.columns)
+
+
 def fact_rows(staging: DataFrame) -> DataFrame:
     typed = typed_fact_columns(staging)
     order = ["customer_id", "product_id", "order_purchase_timestamp", "total_price"]

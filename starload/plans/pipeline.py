@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas as S
+from starload.functions import casts as X
 from starload.functions.text import business_key
 from starload.operators import cleaning as C
 from starload.operators import warehouse as W
@@ -34,6 +35,7 @@ from starload.operators.joins import wide_fact_with_landing
 from starload.operators.picks import clean_layer_rows, latest_per_key
 from starload.operators.reports import month_text
 from starload.operators.upsert import merge_upsert, with_stored_values
+from starload.session import written
 from starload.sources import store
 from starload.sources.delimited import as_text, read_csv_text, write_csv
 from starload.sources.inputs import Inputs, read_inputs
@@ -285,6 +287,27 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
     return added
 
 
+def repair_stubs(spark: SparkSession, targets: Targets, customers: DataFrame, products: DataFrame,
+                 label: str | None = None) -> dict[str, DataFrame]:
+    """Fill dimension rows that hold only an id from cleaned records that arrived after the sale.
+
+    Returns the filled rows of each dimension.  No other row changes, no id comes or goes, and
+    the fact isn't touched.  A dimension without such rows isn't written."""
+    sizes = {c: X.rounded_int(F.col(c), c) for c in S.PRODUCT_SIZE_COLS}
+    work = {"dim_customers": (read_dim_customers, customers, S.DIM_CUSTOMER_SCHEMA),
+            "dim_products": (read_dim_products, products.withColumns(sizes), S.DIM_PRODUCT_SCHEMA)}
+
+    def repair(name: str) -> DataFrame:
+        read, records, schema = work[name]
+        dimension = read(spark, targets)
+        filled = written(W.late_records(dimension, records), f"late-{name}")
+        if not filled.isEmpty():
+            store.replace(spark, merge_upsert(dimension, filled, schema.fieldNames()[:1], null_safe=False),
+                          targets.path(name), label=label)
+        return filled
+    return concurrently({name: lambda name=name: repair(name) for name in work})
+
+
 def reset_warehouse(spark: SparkSession, targets: Targets, label: str | None = None) -> None:
     """Empty staging, both dimensions and the fact (their types stay declared)."""
     for name in ("staging_fact_orders", "dim_customers", "dim_products", "fact_orders"):
