@@ -33,16 +33,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], landing: Sequence[str]) -
     return pick_last(df, keys, order).select(*df.columns)
 
 
+def clean_layer_order() -> list:
+    """Ascending order in which the last wide row of an order item is the one the clean layer keeps."""
+    return asc_nulls_first_all(["_item_batch", "_item_ingested", "_order_batch",
+                                "_order_ingested", "_customer_batch", "_product_batch"]) \
+        + all_columns_asc_nulls_last([c for c in S.WIDE_COLS if c not in S.FACT_KEY])
+
+
 def clean_layer_rows(wide_with_landing: DataFrame) -> DataFrame:
     """One row per order item of the wide fact, the latest delivery winning.
 
     Order: item landing, order landing, customer drop, product drop (an
     unmatched lookup counts lowest), then the 27 columns ascending, NULLs last.
     Output: ``_id`` then the 27 wide-fact columns."""
-    order = asc_nulls_first_all(["_item_batch", "_item_ingested", "_order_batch",
-                                 "_order_ingested", "_customer_batch", "_product_batch"])
-    order += all_columns_asc_nulls_last([c for c in S.WIDE_COLS if c not in S.FACT_KEY])
-    picked = pick_last(wide_with_landing, S.FACT_KEY, order, carry=S.WIDE_COLS)
+    picked = pick_last(wide_with_landing, S.FACT_KEY, clean_layer_order(), carry=S.WIDE_COLS)
     return picked.select(business_key("order_id", "order_item_id").alias("_id"), *S.WIDE_COLS)
 
 

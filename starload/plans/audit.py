@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas as S
 from starload.operators import checks as K
+from starload.operators import cleaning as C
 from starload.operators import history as H
+from starload.operators import joins as J
 from starload.operators import reports as R
 from starload.plans.prepare import cleaned
 from starload.plans.prepare import clean_customers as clean_customers_job
@@ -119,3 +121,14 @@ def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataF
     """Delivered orders, late share and mean days to deliver per region."""
     return R.delivery_performance_by_state(current_orders(spark, source_dir),
                                            current_customers(spark, source_dir))
+
+
+def clean_layer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each monthly run added to the clean layer or changed there, for systems that follow it."""
+    raw = read_inputs(spark, source_dir)
+    # Cleaned drop by drop: the drop is part of a row here, so each delivery stays.
+    orders = C.clean_table(C.prepare_orders(raw.orders), ["ingested_at"])
+    items = C.clean_table(C.prepare_items(raw.items), ["ingested_at"])
+    customers = H.with_unmatched(C.clean_table(C.prepare_customers(raw.customers)), "customer_id")
+    products = H.with_unmatched(C.clean_table(C.prepare_products(raw.products)), "product_id")
+    return H.clean_layer_changes(J.wide_fact_with_landing(orders, items, customers, products))
