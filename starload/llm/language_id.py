@@ -121,7 +121,7 @@ class Model:
         """The best language of each word of many texts at once, word by word.
 
         A language either goes on or takes over from the best one before it, which
-        costs ``penalty``.
+        costs ``penalty``.  Of equally good languages the first in text order is taken.
         """
         longest = np.argsort(-sizes, kind="stable")
         first, sizes = first[longest], sizes[longest]

@@ -81,8 +81,8 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow",
     best = fits.groupBy("host", "path").agg(F.min_by(
         F.struct("rule", "verdict"), F.struct(F.isnull("rule"), -F.length("rule"), "rule", "verdict")).alias("best"))
     return pages.join(best, ["host", "path"], "left").select(
-        *pages.columns, F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        *(pages[c] for c in pages.columns), best["best"]["rule"].alias("rule"),
+        F.coalesce(best["best"]["verdict"], F.lit(default)).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, source_dir: str) -> DataFrame:

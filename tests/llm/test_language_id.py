@@ -1,5 +1,8 @@
 import os
+from itertools import product
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starload.llm import language_id
@@ -24,6 +27,21 @@ def test_spans_of_a_mixed_text(spark):
     assert row.lang_pred in ("en", "de") and 0.3 < row.score < 0.7
 
 
+def test_path_is_the_best_of_all_paths():
+    rng = np.random.default_rng(7)
+    sizes = np.array([4, 0, 1, 6, 3])
+    first = np.cumsum(sizes) - sizes
+    for penalty in (0.0, 0.7, 3.0):
+        scores = rng.normal(size=(sizes.sum(), 3)).astype(np.float32)
+        found = language_id.Model.viterbi(SimpleNamespace(penalty=penalty), scores, first, sizes)
+        for at, n in zip(first, sizes):
+            def total(path):
+                return sum(scores[at + i, x] for i, x in enumerate(path)) - penalty * sum(
+                    a != b for a, b in zip(path, path[1:]))
+            best = max(total(path) for path in product(range(3), repeat=int(n)))
+            assert abs(total(found[at:at + n].tolist()) - best) < 1e-4
+
+
 def test_odd_texts(spark):
     texts = [None, "", "12 34 !!", "漢字", TEXT["de"], TEXT["de"], "the " * 300_000]
     rows = sorted(language_id.identify(documents(spark, texts, lang_pred="x"), model(spark)).collect())

@@ -67,3 +67,10 @@ def test_empty_tables(spark):
     assert url_filters.judge(none, rules).count() == 0
     pages = spark.createDataFrame([("http://a.net/",)], "url string")
     assert url_filters.judge(pages, rules.limit(0)).first().verdict == "allow"
+
+
+def test_columns_with_names_used_inside_stay(spark):
+    pages = spark.createDataFrame([("http://a.org/x", 1, "t", 2)], "url string, best int, token string, urls int")
+    rules = spark.createDataFrame([("block", "a.org/")], "verdict string, rule string")
+    row = url_filters.judge(pages, rules).first()
+    assert (row.best, row.token, row.urls, row.rule, row.verdict) == (1, "t", 2, "a.org/", "block")
