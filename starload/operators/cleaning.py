@@ -6,8 +6,9 @@ fill, so rows ``(k, NULL)`` and ``(k, 0)`` both survive and end up identical;
 that is the load's documented behaviour and is kept.
 
 Collapsing exact repeats is a ``groupBy`` over all source columns (NULLs equal)
-that keeps the latest landing of each distinct row; it is a partial/final
-aggregate, so repeated rows are combined map-side before the shuffle.
+that keeps the latest landing of each distinct row.  Rows are first dealt by the id
+that the table is joined on: equal rows meet there too, and the join that follows
+doesn't shuffle them again.
 """
 
 from __future__ import annotations
@@ -71,13 +72,16 @@ def fill_numeric_nulls(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     return df.fillna(0, subset=cols) if cols else df
 
 
-def clean_table(df: DataFrame, landing_cols: Sequence[str] = ()) -> DataFrame:
+def clean_table(df: DataFrame, landing_cols: Sequence[str] = (), joined_on: str | None = None) -> DataFrame:
     """The generic cleaning sequence for any delivered table.
 
     ``landing_cols`` (drop number, landing time) are not part of a row's
     content: repeats differing only there collapse to the latest landing, and
-    they are never zero-filled."""
+    they are never zero-filled.  ``joined_on`` names a required id that few rows share
+    and that the result is joined on next."""
     df = normalize_columns(df)
+    if joined_on:
+        df = df.where(F.col(joined_on).isNotNull()).repartition(joined_on)
     source = [c for c in df.columns if c not in landing_cols]
     df = collapse_repeats(df, source, list(landing_cols))
     df = drop_null_keys(df)
@@ -120,17 +124,17 @@ def prepare_products(products: DataFrame) -> DataFrame:
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Order headers: tokens to NULL, then the cleaning sequence."""
-    return clean_table(prepare_orders(orders), S.ORDERS.landing_columns)
+    return clean_table(prepare_orders(orders), S.ORDERS.landing_columns, "customer_id")
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
     """Order items: the sequence; item number, price and freight default to 0."""
-    return clean_table(prepare_items(items), S.ITEMS.landing_columns)
+    return clean_table(prepare_items(items), S.ITEMS.landing_columns, "order_id")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Customers: tokens to NULL, zip parsed to an integer, then the sequence."""
-    return clean_table(prepare_customers(customers), S.CUSTOMERS.landing_columns)
+    return clean_table(prepare_customers(customers), S.CUSTOMERS.landing_columns, "customer_id")
 
 
 def clean_products(products: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ are left-joined as lookups, so an unmatched lookup leaves NULL attributes (a
 stub, not zeros).  Repeated keys on any side multiply rows, exactly as the
 load defines; lookups are never deduplicated here.
 
-Scale: the lookups grow with the data, so no side is forced to broadcast.
+Scale: the lookups grow with the data, so no side is forced to broadcast.  The
+whole fact joins each lookup to the narrow side that has its id, and headers with
+items last: wide rows aren't shuffled, and come out dealt by ``order_id``.
 Adaptive execution picks a broadcast when a side is measured small at run
 time and splits skewed partitions of the item side (one product holds about a
 tenth of all items) in the sort-merge join.  ``product_id`` is matched
@@ -97,12 +99,11 @@ def with_total_price(df: DataFrame) -> DataFrame:
 def wide_fact_with_landing(orders: DataFrame, items: DataFrame, customers: DataFrame,
                            products: DataFrame) -> DataFrame:
     """The 27-column wide fact plus the landing of the rows each wide row came from."""
-    df = join_order_items(orders, items)
-    df = join_customers(df, customers)
-    df = join_products(df, products)
+    o = orders.withColumnsRenamed(ORDER_LANDING)
+    i = items.withColumnsRenamed(ITEM_LANDING)
+    df = join_customers(o, customers).join(join_products(i, products), "order_id")
     df = with_total_price(df)
-    visible = [c for c in df.columns if not c.startswith("_")]
-    return df.select(*visible, *[c for c in S.WIDE_LANDING if c in df.columns])
+    return df.select(*S.WIDE_COLS, *[c for c in S.WIDE_LANDING if c in df.columns])
 
 
 def build_fact(orders: DataFrame, items: DataFrame, customers: DataFrame,

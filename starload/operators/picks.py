@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.functions.ordering import (all_columns_asc_nulls_last, asc_nulls_first,
@@ -40,13 +41,23 @@ def clean_layer_order() -> list:
         + all_columns_asc_nulls_last([c for c in S.WIDE_COLS if c not in S.FACT_KEY])
 
 
+def with_current(wide_with_landing: DataFrame) -> DataFrame:
+    """The wide fact with ``_current``: whether the clean layer keeps this row of its order item."""
+    order = [k.descending() for k in clean_layer_order()]
+    first = F.row_number().over(Window.partitionBy(*S.FACT_KEY).orderBy(*order)) == 1
+    return wide_with_landing.withColumn("_current", first)
+
+
 def clean_layer_rows(wide_with_landing: DataFrame) -> DataFrame:
     """One row per order item of the wide fact, the latest delivery winning.
 
     Order: item landing, order landing, customer drop, product drop (an
     unmatched lookup counts lowest), then the 27 columns ascending, NULLs last.
     Output: ``_id`` then the 27 wide-fact columns."""
-    picked = pick_last(wide_with_landing, S.FACT_KEY, clean_layer_order(), carry=S.WIDE_COLS)
+    if "_current" in wide_with_landing.columns:
+        picked = wide_with_landing.where("_current")
+    else:
+        picked = pick_last(wide_with_landing, S.FACT_KEY, clean_layer_order(), carry=S.WIDE_COLS)
     return picked.select(business_key("order_id", "order_item_id").alias("_id"), *S.WIDE_COLS)
 
 

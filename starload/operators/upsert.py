@@ -59,11 +59,28 @@ def with_stored_values(batch: DataFrame, target: DataFrame, keys: Sequence[str],
     return batch.join(held, _key_on(batch, held, keys, "_t_", True), "left").select(*batch.columns, *columns)
 
 
-def new_keys_only(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key is not yet in ``target`` (NULL key parts equal)."""
+def new_keys_only(rows: DataFrame, target: DataFrame, keys: Sequence[str],
+                  null_safe: bool = True) -> DataFrame:
+    """Rows whose key is not yet in ``target`` (NULL key parts equal).
+
+    ``null_safe=False`` is for keys that can never be NULL, as in ``merge_upsert``."""
     t = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(t[f"_t_{k}"])
-        cond = c if cond is None else cond & c
-    return rows.join(t, cond, "left_anti")
+    return rows.join(t, _key_on(rows, t, keys, "_t_", null_safe), "left_anti")
+
+
+def row_digest(columns: Sequence[str]) -> F.Column:
+    """A 64-bit hash of a row's content; a NULL counts where it stands."""
+    return F.xxhash64(*[F.col(c).isNull() for c in columns], *columns)
+
+
+def unseen_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` (one per key, with ``_key``, the struct of its parts) that equal none
+    of ``versions`` of their key.
+
+    Only keys and hashes of the versions are shuffled.  A struct equals another one that has
+    NULL in the same places, so ``_key`` needs no special care and keeps its partitioning."""
+    digest = row_digest(versions.columns)
+    seen = (versions.select(F.struct(*keys).alias("_t_key"), digest.alias("_t_row"))
+            .groupBy("_t_key").agg(F.collect_set("_t_row").alias("_t_rows")))
+    known = F.coalesce(F.array_contains("_t_rows", digest), F.lit(False))
+    return rows.join(seen, F.col("_key") == F.col("_t_key"), "left").where(~known).select(*versions.columns)

@@ -43,12 +43,12 @@ def customer_candidates(staging: DataFrame) -> DataFrame:
         "customer_id", "customer_unique_id",
         X.strict(F.col("customer_zip_code_prefix"), X.parse_int(F.col("customer_zip_code_prefix")),
                  "customer_zip_code_prefix").alias("customer_zip_code_prefix"),
-        "customer_city", "customer_state").distinct()
+        "customer_city", "customer_state")
 
 
 def product_candidates(staging: DataFrame) -> DataFrame:
     sizes = [X.rounded_int_text(F.col(c), c).alias(c) for c in S.PRODUCT_SIZE_COLS]
-    return staging.select("product_id", "product_category_name", *sizes).distinct()
+    return staging.select("product_id", "product_category_name", *sizes)
 
 
 def dim_customer_rows(staging: DataFrame) -> DataFrame:
@@ -114,7 +114,9 @@ def orphan_references(new_fact: DataFrame, dim_customers: DataFrame,
 
 def new_rows(staging: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
              fact: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rows each warehouse table would gain from ``staging`` (first write wins)."""
-    return (new_keys_only(dim_customer_rows(staging), dim_customers, ["customer_id"]),
-            new_keys_only(dim_product_rows(staging), dim_products, ["product_id"]),
-            new_keys_only(fact_rows(staging), fact, S.FACT_KEY))
+    """Rows each warehouse table would gain from ``staging`` (first write wins).
+
+    Keys are taken as never NULL, since staging with such keys fails validation."""
+    return (new_keys_only(dim_customer_rows(staging), dim_customers, ["customer_id"], null_safe=False),
+            new_keys_only(dim_product_rows(staging), dim_products, ["product_id"], null_safe=False),
+            new_keys_only(fact_rows(staging), fact, S.FACT_KEY, null_safe=False))

@@ -32,9 +32,9 @@ from starload.functions.text import business_key
 from starload.operators import cleaning as C
 from starload.operators import warehouse as W
 from starload.operators.joins import wide_fact_with_landing
-from starload.operators.picks import clean_layer_rows, latest_per_key
+from starload.operators.picks import clean_layer_rows, latest_per_key, with_current
 from starload.operators.reports import month_text
-from starload.operators.upsert import merge_upsert, with_stored_values
+from starload.operators.upsert import merge_upsert, new_keys_only, unseen_versions, with_stored_values
 from starload.session import written
 from starload.sources import store
 from starload.sources.delimited import as_text, read_csv_text, write_csv
@@ -103,16 +103,19 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     count as the next drop after all stored ones, unless they equal the current rows."""
     obs = Observation(f"processed_{uuid.uuid4().hex}")
     counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    rows = latest_per_key(counted, keys, [c for c in landing if c in batch.columns]) \
-        .withColumn("_id", business_key(*keys))
     stored = store.read(spark, path, schema)
+    first = not store.live_parts(store.commits(spark, path))
+    by_version = numbered and not first
+    rows = latest_per_key(counted.withColumn("_key", F.struct(*keys)) if by_version else counted,
+                          ["_key"] if by_version else keys,
+                          [c for c in landing if c in batch.columns]).withColumn("_id", business_key(*keys))
     source = [c for c in schema.fieldNames() if c not in landing]
     absent = [c for c in source if c not in rows.columns]
     if absent:
         rows = with_stored_values(rows, latest_per_key(stored, keys, landing), keys, absent)
     if numbered:
         known = stored if drops is None else stored.where(F.col("load_batch").isin(*drops))
-        new = rows.select(*schema.fieldNames()).subtract(known)
+        new = rows.select(*schema.fieldNames()) if first else unseen_versions(rows, known, keys)
     else:
         last = stored.agg(F.max("load_batch")).first()[0] or 0
         landed = {c: F.lit(last + 1 if c == "load_batch" else None).cast(schema[c].dataType) for c in landing}
@@ -178,11 +181,17 @@ def read_clean_layer(spark: SparkSession, targets: Targets) -> DataFrame:
 
 def load_clean_layer(spark: SparkSession, wide_with_landing: DataFrame, targets: Targets,
                      label: str | None = None) -> int:
+    """Replace the clean layer's rows of all order items in the wide fact; others stay."""
     rows = clean_layer_rows(wide_with_landing)
-    current = read_clean_layer(spark, targets)
-    # Clean-layer keys are never NULL (order_id is required, item numbers are filled).
-    return store.replace(spark, merge_upsert(current, rows, S.FACT_KEY, null_safe=False),
-                         targets.path("fact_orders_clean"), label=label)
+    path = targets.path("fact_orders_clean")
+    if store.live_parts(store.commits(spark, path)):
+        # Few items, if any, are missing from a later run: they are found by key, so that
+        # no wide row is shuffled.  Keys are never NULL (order_id is required, item numbers are filled).
+        current = read_clean_layer(spark, targets)
+        others = written(new_keys_only(current.select(*S.FACT_KEY), rows, S.FACT_KEY, null_safe=False),
+                         "kept-items")
+        rows = rows.unionByName(current.join(others, S.FACT_KEY, "left_semi").select(*rows.columns))
+    return store.replace(spark, rows, path, label=label)
 
 
 # ------------------------------------------------------------ CSV + staging
@@ -360,8 +369,9 @@ def start_run(spark: SparkSession, read: Callable[[], Inputs], targets: Targets,
 
     def write_wide(planned: tuple[Inputs, DataFrame]) -> DataFrame:
         # The wide fact feeds two sinks, so it is written once and read by both.
-        store.replace(spark, planned[1], targets.path("wide_fact"), label=label)
-        return store.read(spark, targets.path("wide_fact"), planned[1].schema)
+        wide = with_current(planned[1])
+        store.replace(spark, wide, targets.path("wide_fact"), label=label)
+        return store.read(spark, targets.path("wide_fact"), wide.schema)
 
     def publish(wide: DataFrame) -> tuple[int, DataFrame]:
         export_csv(wide, targets)

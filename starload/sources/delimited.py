@@ -1,7 +1,7 @@
 """CSV text: rendering, writing and reading back the published wide fact.
 
-The export is a Spark CSV folder (one part file per task, each with the
-header).  Options are chosen so the round trip is exact:
+The export is a Spark CSV folder (one gzip file per task, each with the
+header; readers unpack ``.csv.gz`` by its name).  Options are chosen so the round trip is exact:
 
 * quotes are escaped by doubling (``escape='"'``), never with backslashes;
 * no white space is trimmed on either side;
@@ -33,7 +33,7 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def write_csv(text_df: DataFrame, folder: str) -> None:
     """Create ``folder`` (replacing earlier content) as a headed CSV folder."""
-    (text_df.write.mode("overwrite")
+    (text_df.write.mode("overwrite").option("compression", "gzip")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -111,7 +111,8 @@ def write_part(df: DataFrame, path: str, seq: int, partition_cols: Sequence[str]
     """Write ``df`` as the (not yet committed) data of commit ``seq``; returns its row count."""
     # Observation names must be unique among concurrently running queries.
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    # Ids are most of a row, and random hexadecimal text packs to half with zstd only.
+    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd")
     for k, v in (options or {}).items():
         w = w.option(k, v)
     if partition_cols:
