@@ -15,6 +15,9 @@ from starload.llm.storage import written
 CELL_ROWS = 4_000
 #: Pivots go to every task, so their number has a bound; beyond it cells are split.
 MAX_PIVOTS = 4_000
+#: Pairs compared at once, and links kept for each vector of a cell before groups are thinned out.
+BLOCK_PAIRS = 1 << 22
+PAIRS_PER_ROW = 8
 HASHES = 1 << 30
 
 
@@ -43,13 +46,8 @@ def to_cells(vectors: DataFrame, pivots: dict, radius: float) -> DataFrame:
                 if kind in pivots:
                     p = pivots[kind]
                     far = np.sqrt(np.maximum(0, 2 - 2 * unit(rows["embedding"]) @ p.T))
-                    apart = np.sqrt(np.maximum(0, 2 - 2 * p @ p.T))
                     nearest = far.argmin(axis=1)
-                    i, slack = far[own, nearest][:, None], 1e-6
-                    enters = (far <= i + 2 * radius + slack) & (
-                        far ** 2 - i ** 2 <= 2 * (radius + slack) * apart[nearest] + slack)
-                    enters[own, nearest] = True
-                    own, cell = np.nonzero(enters)
+                    own, cell = np.nonzero(entered(p, far, nearest, radius))
                     home = cell == nearest[own]
                 out = rows.take(pa.array(own))
                 yield pa.RecordBatch.from_arrays(
@@ -61,23 +59,71 @@ def to_cells(vectors: DataFrame, pivots: dict, radius: float) -> DataFrame:
     return vectors.select("label", "dims", "embedding", "first", "copies").mapInArrow(run, schema)
 
 
+def entered(p: np.ndarray, far: np.ndarray, nearest: np.ndarray, radius: float) -> np.ndarray:
+    """For vectors at distances ``far`` from pivots ``p``: the cells that each may link into."""
+    apart = np.sqrt(np.maximum(0, 2 - 2 * p @ p.T))
+    own, slack = np.arange(len(far)), 1e-6
+    i = far[own, nearest][:, None]
+    enters = (far <= i + 2 * radius + slack) & (
+        far ** 2 - i ** 2 <= 2 * (radius + slack) * apart[nearest] + slack)
+    enters[own, nearest] = True
+    return enters
+
+
+def worthwhile(p: np.ndarray, radius: float) -> bool:
+    """Whether cells around pivots ``p`` save comparisons.
+
+    If vectors enter m of k cells on average, the cells hold m * m / k times the pairs of one
+    large cell.  Directions spread evenly over many dimensions enter most of them.  The pivots
+    themselves stand in for the vectors, each as if it were no pivot."""
+    far = np.sqrt(np.maximum(0, 2 - 2 * p @ p.T))
+    np.fill_diagonal(far, np.inf)
+    enters = entered(p, far, far.argmin(axis=1), radius) if len(p) > 1 else np.ones((1, 1))
+    return enters.sum(axis=1).mean() ** 2 < len(p)
+
+
 def join_cell(similarity: float):
-    """Links within one cell: a row per vector with the number of links, and one per
-    link of a forest that connects what is linked."""
+    """Links within one cell: a row per vector with the number of links, and links that
+    connect what is linked.
+
+    Products in single precision decide all pairs but those too near to ``similarity``,
+    which are computed again in double precision."""
     def run(cell: pa.Table) -> pa.Table:
         x, first = unit(cell["embedding"]), cell["first"].to_numpy()
         copies = cell["copies"].to_numpy()
         home = cell["home"].to_numpy(zero_copy_only=False)
         part = cell["part"].to_numpy()
-        alone = cell["part_a"][0].as_py() == cell["part_b"][0].as_py()
-        n = np.zeros(len(first), np.int64)
-        for at in range(0, len(first), 256):
-            hit = x[at:at + 256] @ x.T >= similarity
-            if not alone:  # pairs within one part are counted in the task of that part
-                hit &= part[at:at + 256, None] != part
-            hit[np.arange(len(hit)), np.arange(at, at + len(hit))] = False
-            n[at:at + 256] = hit @ copies
-        a, b = forest(len(first), lambda some, rest: (x[some] @ x[rest].T >= similarity).any(axis=0))
+        part_a, part_b = cell["part_a"][0].as_py(), cell["part_b"][0].as_py()
+        left, right = np.flatnonzero(part == part_a), np.flatnonzero(part == part_b)
+        low, slack = x.astype(np.float32), 1e-6 + 2e-7 * x.shape[1]
+        n, pairs, held = np.zeros(len(first), np.int64), [], 0
+        step = max(1, BLOCK_PAIRS // max(1, len(right)))
+        for at in range(0, len(left), step):
+            some = left[at:at + step]
+            rest = left[at:] if part_a == part_b else right  # each pair once
+            cosine = low[some] @ low[rest].T
+            i, j = np.nonzero(cosine >= similarity - slack)
+            if part_a == part_b:
+                i, j = i[i < j], j[i < j]
+            near = cosine[i, j] >= similarity + slack
+            close = np.flatnonzero(~near)
+            for k in range(0, close.size, 1 << 15):
+                c = close[k:k + (1 << 15)]
+                near[c] = (x[some[i[c]]] * x[rest[j[c]]]).sum(axis=1) >= similarity
+            i, j = some[i[near]], rest[j[near]]
+            if i.size:
+                np.add.at(n, i, copies[j])
+                np.add.at(n, j, copies[i])
+                held += i.size
+                if held <= PAIRS_PER_ROW * len(first):
+                    pairs.append((i, j))
+        if held <= PAIRS_PER_ROW * len(first):
+            a, b = (np.concatenate(ends) for ends in zip(*pairs)) if pairs else (n[:0], n[:0])
+        else:  # large groups: a few links connect each
+            linked = np.flatnonzero(n)
+            y = x[linked]
+            a, b = (linked[ends] for ends in forest(
+                len(linked), lambda some, rest: (y[some] @ y[rest].T >= similarity).any(axis=0)))
         own = home & (n > 0)
         return pa.table({"a": np.concatenate([first[own], first[a]]),
                          "b": pa.array(np.concatenate([first[own], first[b]])),
@@ -98,8 +144,9 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98,
     Other columns are ignored.
 
     On the unit sphere the cosine is a distance, so cells around pivots can be
-    joined on their own once vectors near a border are copied across it.  Equal
-    vectors are joined once, with their number.
+    joined on their own once vectors near a border are copied across it.  Labels whose
+    vectors lie too evenly for that are one cell each.  Equal vectors are joined once,
+    with their number.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"),
                           F.col("embedding").cast("array<double>"))
@@ -116,11 +163,11 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98,
     pivots: dict = {}
     for r in chosen.select("label", "dims", "embedding").toLocalIterator():
         pivots.setdefault((r.label, r.dims), []).append(r.embedding)
-    pivots = {k: unit(pa.array(v)) for k, v in pivots.items()}
     radius = float(np.sqrt(max(0, 2 - 2 * similarity)))
+    pivots = {k: p for k, v in pivots.items() if worthwhile(p := unit(pa.array(v)), radius)}
 
     members = written(to_cells(distinct, pivots, radius), "vector-cells")
-    split = bounded(members, ["label", "dims", "cell"], "first", 2 * cell_rows)
+    split = bounded(members, ["label", "dims", "cell"], "first", 8 * cell_rows)
     found = written(split.groupBy("label", "dims", "cell", "part_a", "part_b")
                     .applyInArrow(join_cell(similarity), "a long, b long, n_links long"), "vector-links")
     groups = components(found.select("a", "b"))

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starload.llm import vectors
@@ -39,3 +40,30 @@ def test_links_equal_those_of_all_pairs(spark, cell_rows):
 
 def test_empty_table(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pivots_are_left_out_where_they_save_nothing():
+    rng = np.random.default_rng(3)
+    even, line = rng.normal(size=(40, 64)), rng.normal(size=(40, 2))
+    assert not vectors.worthwhile(even / np.linalg.norm(even, axis=1)[:, None], 0.2)
+    assert vectors.worthwhile(line / np.linalg.norm(line, axis=1)[:, None], 0.05)
+
+
+@pytest.mark.parametrize("spread", [0.01, 0.06, 0.5])
+@pytest.mark.parametrize("parts", [1, 2])
+def test_cell_links_equal_those_of_all_pairs(spread, parts):
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(8, 16)), 25, axis=0) + spread * rng.normal(size=(200, 16))
+    part, copies = np.arange(200) % parts, rng.integers(1, 4, 200)
+    got = vectors.join_cell(0.98)(pa.table({
+        "embedding": pa.array(x.tolist()), "first": np.arange(200), "copies": copies, "part": part,
+        "home": pa.array([True] * 200), "part_a": np.zeros(200, int), "part_b": np.full(200, parts - 1)}))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    hit = unit @ unit.T >= 0.98
+    np.fill_diagonal(hit, False)
+    if parts > 1:
+        hit &= part[:, None] != part
+    a, b, n = (got[c].to_numpy() for c in ("a", "b", "n_links"))
+    assert dict(zip(a[n > 0], n[n > 0])) == {i: k for i, k in enumerate(hit @ copies) if k}
+    pairs = list(zip(*np.nonzero(hit)))
+    assert labels_of(list(zip(a, b)), range(200)) == labels_of(pairs, range(200))
