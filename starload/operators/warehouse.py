@@ -105,11 +105,15 @@ def validation_counts(staging: DataFrame) -> DataFrame:
 
 def orphan_references(new_fact: DataFrame, dim_customers: DataFrame,
                       dim_products: DataFrame) -> DataFrame:
-    """New fact rows whose customer or product would not resolve."""
-    c = new_fact.join(dim_customers.select("customer_id"), "customer_id", "left_anti")
-    p = new_fact.join(dim_products.select("product_id"), "product_id", "left_anti")
-    return c.select(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")).unionByName(
-        p.select(F.lit("product").alias("kind"), F.col("product_id").alias("id")))
+    """Customers and products of new fact rows that would not resolve, each with its ``rows``.
+
+    Rows are counted by id first, as the fact's layout keeps equal ids together: few are shuffled."""
+    def missing(kind: str, dimension: DataFrame) -> DataFrame:
+        key = f"{kind}_id"
+        sold = new_fact.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        return (sold.join(dimension.select(key), key, "left_anti")
+                .select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "rows"))
+    return missing("customer", dim_customers).unionByName(missing("product", dim_products))
 
 
 def new_rows(staging: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,

@@ -306,7 +306,7 @@ def load_warehouse(spark: SparkSession, targets: Targets, label: str | None = No
     orphans = W.orphan_references(staged["fact_orders"],
                                   dim_c.unionByName(staged["dim_customers"]),
                                   dim_p.unionByName(staged["dim_products"]))
-    missing = orphans.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("first")).collect()
+    missing = orphans.groupBy("kind").agg(F.sum("rows").alias("rows"), F.min("id").alias("first")).collect()
     if missing:
         raise LoadError(f"fact rows would reference unknown keys, nothing loaded: {missing}")
     added = {"dim_customers": pending["dim_customers"].commit(),

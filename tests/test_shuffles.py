@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload import schemas as S
 from starload.operators.picks import clean_layer_rows, first_per_key, latest_per_key
 from starload.operators.upsert import new_keys_only, unseen_drops, unseen_versions
+from starload.operators.warehouse import orphan_references
 from starload.plans import loads, prepare, runs
 from starload.plans.prepare import cleaned
 
@@ -58,6 +59,13 @@ def test_a_run_writes_its_wide_fact_once(spark, data_root, scratch):
                                         "fact_orders"}
 
 
+def test_missing_references_are_counted_by_id(spark):
+    fact = spark.createDataFrame([("c1", "p1"), ("c2", "p1"), ("c2", "p2"), (None, "p1")], "customer_id string, product_id string")
+    known = spark.createDataFrame([("c1", "p2")], "customer_id string, product_id string")
+    found = orphan_references(fact, known, known)
+    assert {tuple(r) for r in found.collect()} == {("customer", "c2", 2), ("customer", None, 1), ("product", "p1", 3)}
+
+
 def test_published_csv_is_packed(spark, data_root, scratch):
     lines = loads.csv_export(spark, f"{data_root}/sf0.001", scratch)
     assert glob.glob(f"{scratch}/export/fact_orders_csv/*.csv.gz")
