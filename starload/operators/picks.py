@@ -34,6 +34,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], landing: Sequence[str]) -
     return pick_last(df, keys, order).select(*df.columns)
 
 
+#: Names the columns that the delivery of a stored row lacked; NULL where it had all.
+LACKS = "_lacks"
+
+
+def latest_values(versions: DataFrame, keys: Sequence[str], landing: Sequence[str]) -> DataFrame:
+    """One row per key as in ``latest_per_key``, but each column as the last version holds it
+    that doesn't name the column in ``LACKS``."""
+    values = [c for c in versions.columns if c not in (*keys, *landing, LACKS)]
+    order = asc_nulls_first_all(landing) + all_columns_asc_nulls_last(values)
+    latest_first = Window.partitionBy(*keys).orderBy(*[o.descending() for o in order])
+    every = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def held(c: str) -> F.Column:
+        lacking = F.coalesce(F.array_contains(LACKS, c), F.lit(False))
+        return F.first(F.when(~lacking, F.struct(c)), ignorenulls=True).over(every)[c].alias(c)
+
+    return (versions.select(*keys, *landing, *[held(c) for c in values], F.row_number().over(latest_first).alias("_pick"))
+            .where(F.col("_pick") == 1).select(*[c for c in versions.columns if c != LACKS]))
+
+
 def clean_layer_order() -> list:
     """Ascending order in which the last wide row of an order item is the one the clean layer keeps."""
     return asc_nulls_first_all(["_item_batch", "_item_ingested", "_order_batch",

@@ -107,11 +107,12 @@ def unseen_drops(rows: DataFrame, versions: DataFrame, keys: Sequence[str],
         found = df.groupBy("load_batch").agg(*content_sums(rows.columns)).collect()  # a row per drop
         return {r[0]: tuple(r)[1:] for r in found}
 
-    sent, held = contents(rows), contents(versions)
+    sent = contents(rows)
+    drop = F.col("load_batch")
+    held = contents(versions.where(drop.isNull() | drop.isin([k for k in sent if k is not None])))
     new = rows.where(F.col("load_batch").isin([k for k in sent if k is not None and k not in held]))
     differ = [k for k in sent if k is None or held.get(k, sent[k]) != sent[k]]
     if differ:
-        drop = F.col("load_batch")
         in_them = drop.isin([k for k in differ if k is not None]) | (drop.isNull() if None in differ else F.lit(False))
         changed = latest_per_key(rows.where(in_them).withColumn("_key", F.struct(*keys)), ["_key"], landing)
         new = new.unionByName(unseen_versions(changed, versions, keys))

@@ -31,9 +31,9 @@ from starload.functions.text import business_key
 from starload.operators import cleaning as C
 from starload.operators import warehouse as W
 from starload.operators.joins import wide_fact_with_landing
-from starload.operators.picks import latest_per_key, with_current
+from starload.operators.picks import LACKS, latest_per_key, latest_values, with_current
 from starload.operators.reports import month_text
-from starload.operators.upsert import merge_upsert, new_keys_only, unseen_drops, unseen_versions, with_stored_values
+from starload.operators.upsert import merge_upsert, new_keys_only, unseen_drops, with_stored_values
 from starload.session import written
 from starload.sources import store
 from starload.sources.delimited import as_text, read_csv_text, write_csv
@@ -41,6 +41,7 @@ from starload.sources.inputs import Inputs, read_inputs
 
 T = TypeVar("T")
 RAW_TABLES = {t.raw_name: t for t in S.INPUTS}
+LACKS_TYPE = S.T.ArrayType(S.T.StringType())
 FACT_PARTITION = "purchase_month"
 #: ``loaded_by`` is the label of the run that added the row.
 FACT_STORED_SCHEMA = S.struct(S.FACT_FIELDS + [("loaded_by", S.T.StringType()), (FACT_PARTITION, S.T.StringType())])
@@ -98,47 +99,51 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     stored table doesn't have yet.
 
     Rows are appended as they come; superseded ones stay until ``compact_table``, and readers
-    take the latest per key (``current_rows``).  Rows carry the number of their drop in
+    take the latest per key (``current_rows``), or per key and column where deliveries lack some.  Rows carry the number of their drop in
     ``load_batch``, so delivering an old drop again changes nothing; only stored rows of
     ``drops``, where given, are read to find out.  Rows of a delivery that isn't ``numbered``
     count as the next drop after all stored ones, unless they equal the current rows."""
-    stored = store.read(spark, path, schema)
+    stored = stored_versions(spark, path, schema)
     first = not store.live_parts(store.commits(spark, path))
     source = [c for c in schema.fieldNames() if c not in landing]
     absent = [c for c in source if c not in (*batch.columns, "_id")]
-    if numbered and not absent:
-        rows = batch.withColumn("_id", business_key(*keys)).select(*schema.fieldNames())
+    if numbered:
+        lacks = F.array(*map(F.lit, absent)) if absent else F.lit(None)
+        rows = batch.withColumns({c: F.lit(None).cast(schema[c].dataType) for c in absent} | {
+            "_id": business_key(*keys), LACKS: lacks.cast(LACKS_TYPE)}).select(*stored.columns)
+        kind = "partial" if absent else "append"
         if first:
-            return store.append(spark, rows, path, label=label)
+            return store.stage(spark, rows, path, kind, label=label).commit()
         known = stored if drops is None else stored.where(F.col("load_batch").isin(*drops))
         new, n = unseen_drops(rows, known, keys, landing)
-        store.append(spark, new, path, label=label)
+        store.stage(spark, new, path, kind, label=label).commit()
         return n
     obs = Observation(f"processed_{uuid.uuid4().hex}")
     counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    by_version = numbered and not first
-    rows = latest_per_key(counted.withColumn("_key", F.struct(*keys)) if by_version else counted,
-                          ["_key"] if by_version else keys,
-                          [c for c in landing if c in batch.columns]).withColumn("_id", business_key(*keys))
+    rows = latest_per_key(counted, keys, [c for c in landing if c in batch.columns]).withColumn(
+        "_id", business_key(*keys))
+    current = current_rows(spark, path, keys, landing, schema)
     if absent:
-        rows = with_stored_values(rows, latest_per_key(stored, keys, landing), keys, absent)
-    if numbered:
-        known = stored if drops is None else stored.where(F.col("load_batch").isin(*drops))
-        new = rows.select(*schema.fieldNames()) if first else unseen_versions(rows, known, keys)
-    else:
-        last = 0 if first else stored.agg(F.max("load_batch")).first()[0] or 0
-        landed = {c: F.lit(last + 1 if c == "load_batch" else None).cast(schema[c].dataType) for c in landing}
-        new = rows.select(*source)
-        if not first:
-            new = new.subtract(latest_per_key(stored, keys, landing).select(*source))
-        new = new.withColumns(landed).select(*schema.fieldNames())
-    store.append(spark, new, path, label=label)
+        rows = with_stored_values(rows, current, keys, absent)
+    last = 0 if first else stored.agg(F.max("load_batch")).first()[0] or 0
+    landed = {c: F.lit(last + 1 if c == "load_batch" else None).cast(schema[c].dataType) for c in landing}
+    new = rows.select(*source)
+    if not first:
+        new = new.subtract(current.select(*source))
+    store.append(spark, new.withColumns(landed).select(*schema.fieldNames()), path, label=label)
     return store.observed_count(obs, batch)
 
 
+def stored_versions(spark: SparkSession, path: str, schema: S.T.StructType) -> DataFrame:
+    """All rows of a table that ``upsert_table`` fills, with the columns that each one's delivery lacked."""
+    return store.read(spark, path, S.T.StructType([*schema.fields, S.T.StructField(LACKS, LACKS_TYPE)]))
+
+
 def current_rows(spark: SparkSession, path: str, keys: list[str], landing: list[str],
                  schema: S.T.StructType) -> DataFrame:
     """The latest version of each key in a table that ``upsert_table`` fills."""
+    if any(c.kind == "partial" for c in store.commits(spark, path)):
+        return latest_values(stored_versions(spark, path, schema), keys, landing)
     return latest_per_key(store.read(spark, path, schema), keys, landing)
 
 
@@ -173,7 +178,7 @@ def load_raw_layer(spark: SparkSession, raw: Inputs, targets: Targets,
             t = RAW_TABLES[name]
             n = upsert_table(spark, targets.path(name), C.normalize_columns(df), t.key,
                              t.landing_columns, raw_schema(t), label, numbered=numbered)
-            tidy(spark, targets.path(name), lambda: store.read(spark, targets.path(name), raw_schema(t)), label)
+            tidy(spark, targets.path(name), lambda: stored_versions(spark, targets.path(name), raw_schema(t)), label)
             return n
         return upsert
     return concurrently({name: task(name, df) for name, df in frames.items()})

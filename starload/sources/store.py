@@ -14,7 +14,8 @@ is all-or-nothing and a rerun is safe.  One writer per table is assumed.
 
 ``replace`` rewrites the whole table (used by the clean layer and by compaction);
 ``append`` adds rows without touching earlier parts (used by raw upserts, whose
-readers take the latest version, and by first-write-wins warehouse loads).
+readers take the latest version, and by first-write-wins warehouse loads);
+``partial`` is an ``append`` of rows that lack some of the table's columns.
 Earlier parts are kept, never deleted, so a table can be read as of any commit.
 """
 
@@ -77,7 +78,7 @@ def live_parts(log: Sequence[Commit]) -> list[int]:
     for c in log:
         if c.kind in ("replace", "drop"):
             live = []
-        if c.kind in ("replace", "append"):
+        if c.kind in ("replace", "append", "partial"):
             live.append(c.seq)
     return live
 

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.operators import checks as K
@@ -50,6 +51,28 @@ def test_columns_that_a_delivery_lacks_keep_their_values(spark, scratch):
         assert {r.customer_id: tuple(r)[1:] for r in got} == want
 
 
+def test_a_late_delivery_sets_what_newer_ones_lack(spark, scratch):
+    """Invented customers: drop 2 comes after drop 3, which has no city."""
+    whole = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, " \
+            "customer_state string, load_batch int"
+    sent = [spark.createDataFrame([("a", "ua", "01", "rio", "RJ", 1)], whole),
+            spark.createDataFrame([("a", "ua", "03", "SP", 3)], whole.replace("customer_city string, ", "")),
+            spark.createDataFrame([("a", "ua", "02", "bahia", "BA", 2)], whole)]
+    assert [tuple(r) for r in loads.partial_column_upsert(spark, sent, scratch).collect()] == [
+        ("a", "ua", "03", "bahia", "SP", 3)]
+
+
+def test_a_delivery_without_some_columns_is_stored_as_it_came(spark, scratch):
+    """Invented customers: filling the columns would shuffle the whole table for each delivery."""
+    path, c = f"{scratch}/customers_raw", S.CUSTOMERS
+    rows = spark.createDataFrame([("a", "ua", "01", "rio", "RJ", 1)], c.schema)
+    for delivery in (rows, rows.drop("customer_city").withColumn("load_batch", F.lit(2))):
+        PL.upsert_table(spark, path, delivery, c.key, c.landing_columns, PL.raw_schema(c))
+    stored = PL.stored_versions(spark, path, PL.raw_schema(c)).orderBy("load_batch").collect()
+    assert [(r.customer_city, r._lacks) for r in stored] == [("rio", None), (None, ["customer_city"])]
+    assert PL.read_raw(spark, PL.Targets(scratch), "customers_raw").first().customer_city == "rio"
+
+
 def test_the_load_from_csv_files_equals_that_from_tables(spark, scratch):
     write_inputs(spark, f"{scratch}/in", ORDERS, ITEMS, CUSTOMERS, PRODUCTS)
     paths = []
