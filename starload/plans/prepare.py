@@ -24,13 +24,14 @@ class Cleaned:
     """The four cleaned inputs of one run (lazy DataFrames)."""
 
     def __init__(self, raw: Inputs):
+        self.raw = raw
         self.orders = C.clean_orders(raw.orders)
         self.items = C.clean_order_items(raw.items)
         self.customers = C.clean_customers(raw.customers)
         self.products = C.clean_products(raw.products)
 
     def wide_with_landing(self) -> DataFrame:
-        return J.wide_fact_with_landing(self.orders, self.items, self.customers, self.products)
+        return J.wide_fact_from_raw(self.raw.orders, self.raw.items, self.raw.customers, self.raw.products)
 
     def wide(self) -> DataFrame:
         return J.build_fact(self.orders, self.items, self.customers, self.products)
